@@ -98,7 +98,7 @@ def lemmatize(df: DataFrame, tokens: str, lexicon: DataFrame, key: str = "row_id
     """
     lex = bounded_broadcast(lexicon.select(F.col("form").alias("_tok"), F.col("lemma").alias("_lemma")), DIMENSION_MAX_ROWS)
     base = df.repartition(key)
-    exploded = base.select(key, F.posexplode(tokens).alias("_pos", "_tok"))
+    exploded = base.select(key, F.posexplode_outer(tokens).alias("_pos", "_tok")).where(F.col("_pos").isNotNull())
     looked = exploded.join(lex, "_tok", "left").select(
         key, F.struct("_pos", F.coalesce("_lemma", "_tok").alias("w")).alias("_pw")
     )

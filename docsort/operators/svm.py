@@ -22,6 +22,7 @@ regression", JMLR 2008; Fan et al., "LIBLINEAR", JMLR 2008).
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,9 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+# Stored feature weights per training task; more tasks only add per-pass overhead.
+NNZ_PER_PARTITION = 2_000_000
+
 
 @dataclass(frozen=True)
 class SvmSettings:
@@ -117,18 +121,23 @@ class _Passes:
         self.binary = binary
         self.schema = "slot long, " + ", ".join(f"g{k} double" for k in range(n_models))
         self.count = 0
+        self.seconds = 0.0
+        self.partitions = data.rdd.getNumPartitions()
 
     def _run(self, W: np.ndarray, D: np.ndarray | None, mode: str, n_blocks: int) -> np.ndarray:
+        started = time.perf_counter()
         sc = self.spark.sparkContext
         bc = sc.broadcast((W, D))
         try:
             fn = _pass_fn(bc, self.V, self.K, self.C, self.weights, self.binary, mode)
             partial = self.data.mapInArrow(fn, self.schema)
-            summed = partial.groupBy("slot").agg(*[F.sum(f"g{k}").alias(f"g{k}") for k in range(self.K)])
-            table = summed.toArrow()
+            if self.partitions > 1:
+                partial = partial.groupBy("slot").agg(*[F.sum(f"g{k}").alias(f"g{k}") for k in range(self.K)])
+            table = partial.toArrow()
         finally:
             bc.unpersist()
         self.count += 1
+        self.seconds += time.perf_counter() - started
         out = np.zeros((n_blocks, self.K))
         slots = table.column("slot").to_numpy()
         for k in range(self.K):
@@ -162,16 +171,23 @@ def fit_squared_hinge(
     """
     binary = n_classes == 2
     K = 1 if binary else n_classes
-    data = vectors.select(
+    rows = vectors.select(
         F.col("label_id").cast("int"), F.col("indices").cast("array<int>"), F.col("values").cast("array<double>")
     ).persist(StorageLevel.MEMORY_AND_DISK)
+    # Few, large tasks per pass: about NNZ_PER_PARTITION stored weights each (a narrow coalesce).
+    nnz = rows.agg(F.sum(F.size("indices"))).first()[0] or 0
+    wanted = max(1, min(rows.rdd.getNumPartitions(), -(-int(nnz) // NNZ_PER_PARTITION)))
+    data = rows.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK) if wanted < rows.rdd.getNumPartitions() else rows
     try:
         data.count()
+        if data is not rows:
+            rows.unpersist()
         passes = _Passes(data, n_features, K, float(settings.C), np.asarray(class_weights, dtype=np.float64), binary)
         W = _newton_cg(passes, n_features + 1, K, settings)
-        log.info("squared-hinge SVM: %d distributed passes", passes.count)
+        log.info("squared-hinge SVM: %d distributed passes, %.1f s", passes.count, passes.seconds)
     finally:
         data.unpersist()
+        rows.unpersist()
     return np.hstack([-W, W]) if binary else W
 
 

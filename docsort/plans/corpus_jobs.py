@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsort.functions.text import combine_text, letters_only, split_words, strip_text, tokenize, word_ngrams
-from docsort.functions.text import remove_words
+from docsort.functions.text import combine_text, letters_only, split_words, strip_text, tokenize
 from docsort.operators import corpus, profile
+from docsort.operators import features as FT
 from docsort.sources.tables import read_table, small_list
 
 # Default parameters of the jobs below.
@@ -123,7 +123,8 @@ def transcript_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word 1- to 3-grams of each transcription after stop-word removal."""
     stops = stop_word_list(spark, tables_dir)
     t = read_table(spark, tables_dir, "transcripts")
-    return t.select("row_id", word_ngrams(remove_words(tokenize("transcription"), stops), 1, 3).alias("ngrams"))
+    docs = FT.partition_documents(t.select("row_id", "transcription"), "row_id")
+    return FT.add_terms(docs, "transcription", "ngrams", stops, 1, 3).select("row_id", "ngrams")
 
 
 def lemmatize_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,3 +142,137 @@ def clean_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_table(spark, tables_dir, "transcripts").select("row_id", "transcription")
     lex = read_table(spark, tables_dir, "word_forms")
     return corpus.clean_text(t, "transcription", stops, lex).select("row_id", "clean_text")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over views named after the tables.
+# Outer white space as Python's str.strip() sees it: tab..CR, U+001C..U+001F, U+0085 and
+# the Unicode separators (which include the space).
+STRIP_SQL_PATTERN = r"^[\t-\r\x1c-\x1f\x{85}\pZ]+|[\t-\r\x1c-\x1f\x{85}\pZ]+$"
+
+LABEL_COUNTS_SQL = """
+SELECT medical_specialty AS label, count(*)::BIGINT AS n,
+       (row_number() OVER (ORDER BY count(*) DESC, medical_specialty))::INTEGER AS position
+FROM transcripts WHERE medical_specialty IS NOT NULL GROUP BY medical_specialty
+"""
+
+TOP_LABELS_SQL = """
+SELECT * FROM (
+  SELECT medical_specialty AS label, count(*)::BIGINT AS n,
+         (row_number() OVER (ORDER BY count(*) DESC, medical_specialty))::INTEGER AS position
+  FROM transcripts WHERE medical_specialty IS NOT NULL GROUP BY medical_specialty)
+WHERE position <= 8
+"""
+
+CODED_LABEL_COUNTS_SQL = """
+SELECT file_name, label, count(*)::BIGINT AS n FROM coded_notes WHERE label IS NOT NULL GROUP BY file_name, label
+"""
+
+CORPUS_SHAPE_SQL = """
+SELECT 'transcripts' AS table_name, count(*)::BIGINT AS n_rows, 6::INTEGER AS n_columns,
+       ['row_id', 'description', 'medical_specialty', 'sample_name', 'transcription', 'keywords'] AS column_names
+FROM transcripts
+UNION ALL
+SELECT 'coded_notes', count(*)::BIGINT, 4::INTEGER, ['note_id', 'file_name', 'label', 'text'] FROM coded_notes
+"""
+
+NULL_COUNTS_SQL = """
+SELECT 'transcripts' AS table_name, c AS column_name, n AS n_null FROM (
+  SELECT count_if(row_id IS NULL)::BIGINT AS row_id, count_if(description IS NULL)::BIGINT AS description,
+         count_if(medical_specialty IS NULL)::BIGINT AS medical_specialty, count_if(sample_name IS NULL)::BIGINT AS sample_name,
+         count_if(transcription IS NULL)::BIGINT AS transcription, count_if(keywords IS NULL)::BIGINT AS keywords
+  FROM transcripts) UNPIVOT (n FOR c IN (row_id, description, medical_specialty, sample_name, transcription, keywords))
+UNION ALL
+SELECT 'coded_notes', c, n FROM (
+  SELECT count_if(note_id IS NULL)::BIGINT AS note_id, count_if(file_name IS NULL)::BIGINT AS file_name,
+         count_if(label IS NULL)::BIGINT AS label, count_if(text IS NULL)::BIGINT AS text
+  FROM coded_notes) UNPIVOT (n FOR c IN (note_id, file_name, label, text))
+"""
+
+DISTINCT_LABELS_SQL = f"""
+SELECT regexp_replace(medical_specialty, '{STRIP_SQL_PATTERN}', '', 'g') AS label, min(row_id) AS first_row_id
+FROM transcripts WHERE medical_specialty IS NOT NULL GROUP BY 1
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT (row_number() OVER (ORDER BY row_id))::INTEGER AS position, row_id,
+       substring(description, 1, 100) AS description, substring(medical_specialty, 1, 100) AS medical_specialty,
+       substring(sample_name, 1, 100) AS sample_name, substring(transcription, 1, 100) AS transcription,
+       substring(keywords, 1, 100) AS keywords
+FROM transcripts ORDER BY row_id LIMIT 5
+"""
+
+STRIP_TEXT_SQL = f"""
+SELECT row_id, regexp_replace(medical_specialty, '{STRIP_SQL_PATTERN}', '', 'g') AS label,
+       regexp_replace(transcription, '{STRIP_SQL_PATTERN}', '', 'g') AS text
+FROM transcripts
+"""
+
+COMBINE_TEXT_SQL = """
+SELECT row_id, coalesce(sample_name, '') || ' ' || coalesce(description, '') || ' ' || coalesce(transcription, '') AS combined
+FROM transcripts
+"""
+
+DROP_SHORT_TEXTS_SQL = f"""
+SELECT row_id, text FROM (
+  SELECT row_id, coalesce(sample_name, '') || ' ' || coalesce(description, '') || ' ' || coalesce(transcription, '') AS text
+  FROM transcripts)
+WHERE length(regexp_replace(text, '{STRIP_SQL_PATTERN}', '', 'g')) > 50
+"""
+
+KEEP_TOP_LABELS_SQL = """
+WITH top AS (
+  SELECT medical_specialty AS label FROM transcripts WHERE medical_specialty IS NOT NULL
+  GROUP BY medical_specialty ORDER BY count(*) DESC, medical_specialty LIMIT 8)
+SELECT row_id, medical_specialty AS label FROM transcripts WHERE medical_specialty IN (SELECT label FROM top)
+"""
+
+DECODE_CODED_LABELS_SQL = f"""
+WITH s AS (
+  SELECT note_id, text, regexp_replace(label, '{STRIP_SQL_PATTERN}', '', 'g') AS code_text
+  FROM coded_notes WHERE label IS NOT NULL AND text IS NOT NULL)
+SELECT s.note_id, c.label, s.text
+FROM s JOIN specialty_codes c
+  ON regexp_full_match(s.code_text, '[0-9]+') AND TRY_CAST(s.code_text AS DECIMAL(38, 0)) = c.code
+"""
+
+UNION_CORPORA_SQL = """
+SELECT row_id * 2 AS row_id, 'transcripts' AS source, row_id AS source_id, transcription AS text, medical_specialty AS label
+FROM transcripts
+UNION ALL
+SELECT note_id * 2 + 1, 'coded_notes', note_id, text, label FROM coded_notes
+"""
+
+TOKENIZE_SQL = r"""
+SELECT row_id, CASE WHEN transcription IS NULL THEN NULL
+                    ELSE regexp_extract_all(lower(transcription), '[\p{L}\p{N}_]{2,}') END AS tokens
+FROM transcripts
+"""
+
+_WS_CLASS_SQL = r"\t-\r\x1c-\x1f\x{85}\pZ"
+
+LEMMATIZE_SQL = f"""
+WITH toks AS (
+  SELECT row_id, transcription,
+         list_filter(regexp_split_to_array(regexp_replace(lower(transcription), '[^a-z{_WS_CLASS_SQL}]', '', 'g'),
+                                           '[{_WS_CLASS_SQL}]+'), t -> t <> '') AS tokens
+  FROM transcripts),
+flat AS (SELECT row_id, unnest(tokens) AS tok, unnest(range(1, len(tokens) + 1)) AS pos FROM toks),
+mapped AS (SELECT f.row_id, f.pos, coalesce(w.lemma, f.tok) AS lemma FROM flat f LEFT JOIN word_forms w ON w.form = f.tok),
+grouped AS (SELECT row_id, list(lemma ORDER BY pos) AS lemmas FROM mapped GROUP BY row_id)
+SELECT t.row_id, CASE WHEN t.transcription IS NULL THEN NULL ELSE coalesce(g.lemmas, []::VARCHAR[]) END AS lemmas
+FROM toks t LEFT JOIN grouped g USING (row_id)
+"""
+
+CLEAN_TEXT_SQL = f"""
+WITH toks AS (
+  SELECT row_id, transcription,
+         list_filter(regexp_split_to_array(regexp_replace(lower(transcription), '[^a-z{_WS_CLASS_SQL}]', '', 'g'),
+                                           '[{_WS_CLASS_SQL}]+'), t -> t <> '') AS tokens
+  FROM transcripts),
+flat AS (SELECT row_id, unnest(tokens) AS tok, unnest(range(1, len(tokens) + 1)) AS pos FROM toks),
+kept AS (SELECT * FROM flat WHERE tok NOT IN (SELECT word FROM stop_words)),
+mapped AS (SELECT k.row_id, k.pos, coalesce(w.lemma, k.tok) AS lemma FROM kept k LEFT JOIN word_forms w ON w.form = k.tok),
+grouped AS (SELECT row_id, string_agg(lemma, ' ' ORDER BY pos) AS clean_text FROM mapped GROUP BY row_id)
+SELECT t.row_id, CASE WHEN t.transcription IS NULL THEN NULL ELSE coalesce(g.clean_text, '') END AS clean_text
+FROM toks t LEFT JOIN grouped g USING (row_id)
+"""
