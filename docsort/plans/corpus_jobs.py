@@ -94,7 +94,7 @@ def drop_short_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_top_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transcripts whose raw label is one of the 8 commonest."""
     t = read_table(spark, tables_dir, "transcripts").select("row_id", F.col("medical_specialty").alias("label"))
-    return corpus.keep_top_labels(t, TOP_K_LABELS, "label")
+    return corpus.keep_top_labels(t, TOP_K_LABELS, "label").select("row_id", "label")
 
 
 def decode_coded_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,7 +254,7 @@ LEMMATIZE_SQL = f"""
 WITH toks AS (
   SELECT row_id, transcription,
          list_filter(regexp_split_to_array(regexp_replace(lower(transcription), '[^a-z{_WS_CLASS_SQL}]', '', 'g'),
-                                           '[{_WS_CLASS_SQL}]+'), t -> t <> '') AS tokens
+                                           '[{_WS_CLASS_SQL}]+'), lambda t: t <> '') AS tokens
   FROM transcripts),
 flat AS (SELECT row_id, unnest(tokens) AS tok, unnest(range(1, len(tokens) + 1)) AS pos FROM toks),
 mapped AS (SELECT f.row_id, f.pos, coalesce(w.lemma, f.tok) AS lemma FROM flat f LEFT JOIN word_forms w ON w.form = f.tok),
@@ -267,7 +267,7 @@ CLEAN_TEXT_SQL = f"""
 WITH toks AS (
   SELECT row_id, transcription,
          list_filter(regexp_split_to_array(regexp_replace(lower(transcription), '[^a-z{_WS_CLASS_SQL}]', '', 'g'),
-                                           '[{_WS_CLASS_SQL}]+'), t -> t <> '') AS tokens
+                                           '[{_WS_CLASS_SQL}]+'), lambda t: t <> '') AS tokens
   FROM transcripts),
 flat AS (SELECT row_id, unnest(tokens) AS tok, unnest(range(1, len(tokens) + 1)) AS pos FROM toks),
 kept AS (SELECT * FROM flat WHERE tok NOT IN (SELECT word FROM stop_words)),

@@ -399,7 +399,7 @@ WITH rows AS (
 labelled AS (SELECT * FROM rows WHERE label IN (SELECT category FROM categories)),
 hits AS (
   SELECT r.row_id, min(c.category) AS cat FROM labelled r JOIN categories c
-    ON len(list_filter(c.keywords, k -> contains(r.low, k))) > 0
+    ON len(list_filter(c.keywords, lambda k: contains(r.low, k))) > 0
   GROUP BY r.row_id)
 SELECT l.row_id, l.label, coalesce(h.cat, 'General Medicine') AS prediction FROM labelled l LEFT JOIN hits h USING (row_id)
 """
@@ -445,16 +445,16 @@ FROM report
 
 MATCH_KEYWORDS_SQL = """
 SELECT r.id, CASE WHEN r.extracted_text IS NULL OR c.keywords IS NULL THEN []::VARCHAR[]
-                  ELSE list_filter(c.keywords, k -> contains(lower(r.extracted_text), k)) END AS matched
+                  ELSE list_filter(c.keywords, lambda k: contains(lower(r.extracted_text), k)) END AS matched
 FROM reports r LEFT JOIN categories c ON c.category = r.category
 """
 
 _TERMS_SQL = r"""
 stops AS (SELECT list(word) AS sw FROM stop_words),
 toks AS (
-  SELECT row_id, list_filter(regexp_extract_all(lower(transcription), '[\p{L}\p{N}_]{2,}'), t -> NOT list_contains(sw, t)) AS tk
+  SELECT row_id, list_filter(regexp_extract_all(lower(transcription), '[\p{L}\p{N}_]{2,}'), lambda t: NOT list_contains(sw, t)) AS tk
   FROM transcripts, stops WHERE transcription IS NOT NULL),
-grams AS (SELECT row_id, tk || list_transform(range(1, len(tk)), i -> tk[i] || ' ' || tk[i + 1]) AS g FROM toks),
+grams AS (SELECT row_id, tk || list_transform(range(1, len(tk)), lambda i: tk[i] || ' ' || tk[i + 1]) AS g FROM toks),
 tf AS (SELECT row_id, term, count(*)::BIGINT AS tf FROM (SELECT row_id, unnest(g) AS term FROM grams) GROUP BY row_id, term),
 ndocs AS (SELECT count(*) AS n FROM transcripts WHERE transcription IS NOT NULL),
 stats AS (SELECT term, count(*)::BIGINT AS df, sum(tf)::BIGINT AS total FROM tf GROUP BY term HAVING count(*) >= 2),
