@@ -101,13 +101,20 @@ def fit_idf(vocabulary: DataFrame, n_docs: int) -> DataFrame:
     )
 
 
-def tfidf(tf: DataFrame, vocabulary: DataFrame, key: str = "row_id", sublinear: bool = True) -> DataFrame:
+def tfidf(
+    tf: DataFrame, vocabulary: DataFrame, key: str = "row_id", sublinear: bool = True, vocabulary_bound: int | None = None
+) -> DataFrame:
     """L2-normalised TF-IDF weights: one row per (document, vocabulary term present).
 
     Terms outside the vocabulary are ignored and do not enter the norm; a document
-    with no vocabulary term has no rows (the zero vector).
+    with no vocabulary term has no rows (the zero vector). The vocabulary is
+    broadcast when ``vocabulary_bound`` (its size cap) or a count proves it small.
     """
-    vocab = bounded_broadcast(vocabulary.select("term", "term_id", "idf"), VOCABULARY_BROADCAST_MAX_ROWS)
+    table = vocabulary.select("term", "term_id", "idf")
+    if vocabulary_bound is not None and vocabulary_bound <= VOCABULARY_BROADCAST_MAX_ROWS:
+        vocab = F.broadcast(table)
+    else:
+        vocab = bounded_broadcast(table, VOCABULARY_BROADCAST_MAX_ROWS)
     tf_col = F.col("sublinear_tf") if sublinear else F.col("tf").cast("double")
     raw = tf.join(vocab, "term").select(key, "term_id", (tf_col * F.col("idf")).alias("raw"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))

@@ -31,6 +31,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docsort.session import checkpoint_root
+
 log = logging.getLogger(__name__)
 
 # Stored feature weights per training task; more tasks only add per-pass overhead.
@@ -171,23 +173,24 @@ def fit_squared_hinge(
     """
     binary = n_classes == 2
     K = 1 if binary else n_classes
+    checkpoint_root(vectors.sparkSession)
+    # The training rows are checkpointed to the shared checkpoint folder: every
+    # pass then plans a plain scan instead of the whole feature lineage, and a
+    # lost executor re-reads its rows instead of recomputing the features.
     rows = vectors.select(
         F.col("label_id").cast("int"), F.col("indices").cast("array<int>"), F.col("values").cast("array<double>")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).checkpoint(eager=True)
     # Few, large tasks per pass: about NNZ_PER_PARTITION stored weights each (a narrow coalesce).
     nnz = rows.agg(F.sum(F.size("indices"))).first()[0] or 0
     wanted = max(1, min(rows.rdd.getNumPartitions(), -(-int(nnz) // NNZ_PER_PARTITION)))
-    data = rows.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK) if wanted < rows.rdd.getNumPartitions() else rows
+    data = (rows.coalesce(wanted) if wanted < rows.rdd.getNumPartitions() else rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         data.count()
-        if data is not rows:
-            rows.unpersist()
         passes = _Passes(data, n_features, K, float(settings.C), np.asarray(class_weights, dtype=np.float64), binary)
         W = _newton_cg(passes, n_features + 1, K, settings)
         log.info("squared-hinge SVM: %d distributed passes, %.1f s", passes.count, passes.seconds)
     finally:
         data.unpersist()
-        rows.unpersist()
     return np.hstack([-W, W]) if binary else W
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from docsort.operators import features as FT
 from docsort.operators.ranking import bounded_broadcast
 from docsort.operators.svm import SvmSettings, balanced_weights, fit_squared_hinge
+from docsort.session import checkpoint_root
 
 # Coefficient tables up to this many rows are broadcast to the scoring tasks.
 COEFFICIENT_BROADCAST_MAX_ROWS = 5_000_000
@@ -68,31 +69,31 @@ def fit_text_classifier(
     with no vocabulary term (they train the intercepts).
     """
     spark = train.sparkSession
+    checkpoint_root(spark)
     rows = train.select(key, text, label).where(F.col(label).isNotNull())
     counts = sorted((r[0], int(r[1])) for r in rows.groupBy(label).count().collect())
     labels = [c[0] for c in counts]
     if len(labels) < 2:
         raise ValueError("training needs at least two labels")
     label_ids = spark.createDataFrame([(lab, i) for i, lab in enumerate(labels)], "label string, label_id int")
-    docs = FT.partition_documents(rows, key)
-    docs = _terms(docs, text, vectorizer).join(
-        F.broadcast(label_ids.withColumnRenamed("label", label)), label
-    ).persist()
-    n_docs = docs.count()
-    tf = FT.term_frequencies(docs, key, "terms").persist()
+    keys = rows.select(key, label).join(F.broadcast(label_ids.withColumnRenamed("label", label)), label)
+    keys = keys.select(key, "label_id")
+    n_docs = sum(c[1] for c in counts)
+    docs = _terms(FT.partition_documents(rows.select(key, text), key), text, vectorizer)
+    # Term counts are the expensive part (tokens, n-grams); they are checkpointed
+    # once to the shared folder, keeping their partitioning by document key.
+    tf = FT.term_frequencies(docs, key, "terms").checkpoint(eager=True)
     vocab = FT.fit_vocabulary(tf, vectorizer.min_df, vectorizer.max_features)
-    vocab = FT.fit_idf(vocab, n_docs).persist()
+    vocab = FT.fit_idf(vocab, n_docs).checkpoint(eager=True)
     n_features = vocab.count()
-    weights = FT.tfidf(tf, vocab, key, vectorizer.sublinear)
+    weights = FT.tfidf(tf, vocab, key, vectorizer.sublinear, vocabulary_bound=vectorizer.max_features)
     vectors = FT.sparse_vectors(weights, key)
     empty_i = F.array().cast("array<int>")
     empty_v = F.array().cast("array<double>")
-    labelled = docs.select(key, "label_id").join(vectors, key, "left").select(
+    labelled = keys.join(vectors, key, "left").select(
         "label_id", F.coalesce("indices", empty_i).alias("indices"), F.coalesce("values", empty_v).alias("values")
     )
     W = fit_squared_hinge(labelled, n_features, len(labels), balanced_weights([c[1] for c in counts]), svm)
-    tf.unpersist()
-    docs.unpersist()
     return _model_from_weights(spark, W, labels, vocab, vectorizer)
 
 
@@ -144,8 +145,14 @@ def decision_scores(model: TextModel, docs: DataFrame, key: str, text: str) -> D
     base = FT.partition_documents(docs, key)
     terms = _terms(base.select(key, text), text, v)
     tf = FT.term_frequencies(terms, key, "terms")
-    weights = FT.tfidf(tf, model.vocabulary, key, v.sublinear)
-    coef = bounded_broadcast(model.coefficients, COEFFICIENT_BROADCAST_MAX_ROWS)
+    weights = FT.tfidf(tf, model.vocabulary, key, v.sublinear, vocabulary_bound=v.max_features)
+    # The coefficient table has at most K x max_features rows.
+    bound = None if v.max_features is None else K * v.max_features
+    coef = (
+        F.broadcast(model.coefficients)
+        if bound is not None and bound <= COEFFICIENT_BROADCAST_MAX_ROWS
+        else bounded_broadcast(model.coefficients, COEFFICIENT_BROADCAST_MAX_ROWS)
+    )
     dots = (
         weights.join(coef, "term_id")
         .groupBy(key, "label_id")

@@ -20,7 +20,7 @@ from docsort.operators import corpus, metrics, sampling
 from docsort.operators.svm import SvmSettings
 from docsort.operators.textmodel import TextModel, VectorizerSettings, fit_text_classifier, predict, save_model
 from docsort.sources.tables import read_table, small_list
-from docsort.session import new_output_dir
+from docsort.session import checkpoint_root, new_output_dir
 
 log = logging.getLogger(__name__)
 
@@ -149,7 +149,9 @@ def run_recipe(
 ) -> RecipeResult:
     """Runs one preset. Fits on train rows only and reports on test rows."""
     rows = recipe_corpus(spark, tables_dir, r)
-    split = split_recipe_rows(rows, r).persist()
+    checkpoint_root(spark)
+    # Checkpointed: the split is read by several jobs, which then plan a plain scan.
+    split = split_recipe_rows(rows, r).checkpoint(eager=True)
     stops = tuple(small_list(read_table(spark, tables_dir, "stop_words"), "word")) if r.stop_words else ()
     vec = VectorizerSettings(1, r.hi, r.min_df, r.max_features, True, stops)
     svm = SvmSettings(C=float(r.C), max_iter=min(r.max_iter, newton_iterations), tol=RECIPE_TOLERANCE)
@@ -183,5 +185,4 @@ def run_recipe(
         f"{output_dir}/probe_score"
     )
     report = metrics.class_report(spark.read.parquet(f"{output_dir}/test_predictions"), "label", "prediction")
-    split.unpersist()
     return RecipeResult(report, model, predictions, output_dir)
