@@ -499,4 +499,5 @@ fc AS (SELECT 'filtered' AS stage, label, count(*)::BIGINT AS n FROM filtered GR
 sc AS (SELECT 'seeded' AS stage, label, count(*)::BIGINT AS n FROM seeded GROUP BY label)
 SELECT * FROM fc UNION ALL SELECT * FROM sc
 UNION ALL SELECT 'balanced', label, 1000::BIGINT FROM sc
+WHERE label IN ('Radiology', 'Surgery', 'Neurology', 'Gastroenterology', 'Cardiovascular / Pulmonary', 'General Medicine')
 """
