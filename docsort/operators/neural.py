@@ -15,6 +15,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType
 
 from docsort.functions.text import tokenize
+from docsort.sources.tables import literal_frame
 
 PAD, UNK, CLS, SEP = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
 SPECIAL_TOKENS = [PAD, UNK, CLS, SEP]
@@ -33,7 +34,7 @@ def fit_wordpiece_vocabulary(docs: DataFrame, text: str, max_words: int = 30_000
     body = top.unionByName(singles).unionByName(cont).groupBy("token").agg(F.min("grp").alias("grp"), F.max("n").alias("n"))
     order = Window.orderBy("grp", F.desc("n"), "token")
     numbered = body.select("token", (F.row_number().over(order) + len(SPECIAL_TOKENS) - 1).cast("int").alias("token_id"))
-    specials = docs.sparkSession.createDataFrame(list(zip(SPECIAL_TOKENS, range(len(SPECIAL_TOKENS)))), "token string, token_id int")
+    specials = literal_frame(docs.sparkSession, list(zip(SPECIAL_TOKENS, range(len(SPECIAL_TOKENS)))), "token string, token_id int")
     return specials.unionByName(numbered)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from docsort.functions.hashing import hash_bucket, seeded_hash
 from docsort.operators.ranking import bucketed_rank
+from docsort.sources.tables import literal_frame
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +73,7 @@ def stratified_split(
     """Adds ``split`` ('train' or 'test') with exact per-label quotas (see ``split_quotas``)."""
     quotas = split_quotas(_label_counts(df, label), test_size)
     spark = df.sparkSession
-    quota_df = spark.createDataFrame(list(quotas.items()), f"{label} string, _quota long")
+    quota_df = literal_frame(spark, list(quotas.items()), f"{label} string, _quota long")
     ranked = rank_by_hash(df, seed, "split", key, [label], "_rank")
     joined = ranked.join(F.broadcast(quota_df), label)
     return joined.withColumn("split", F.when(F.col("_rank") <= F.col("_quota"), "train").otherwise("test")).drop(
@@ -118,7 +119,8 @@ def oversample(
 
 def _draws(spark: SparkSession, counts: Sequence[tuple[str, int]], n: int, seed: int, label: str) -> DataFrame:
     """n draws per label: (label, _rank, _draw_id), with _draw_id = label_index * n + j."""
-    labels = spark.createDataFrame(
+    labels = literal_frame(
+        spark,
         [(i, lab, cnt) for i, (lab, cnt) in enumerate(counts)], f"_label_index long, {label} string, _n long"
     )
     ids = spark.range(0, len(counts) * n).select(
@@ -156,7 +158,7 @@ def balance_classes(
     parts = []
     large = [lab for lab, cnt in present if cnt >= n]
     if large:
-        idx = spark.createDataFrame([(lab, index[lab]) for lab in large], f"{label} string, _label_index long")
+        idx = literal_frame(spark, [(lab, index[lab]) for lab in large], f"{label} string, _label_index long")
         kept = ranked.where(F.col(label).isin(large) & (F.col("_rank") <= n)).join(F.broadcast(idx), label)
         parts.append(
             kept.withColumn("source_row_id", F.col(key))
@@ -166,7 +168,8 @@ def balance_classes(
     if small:
         small_counts = [(lab, cnt) for lab, cnt in present if lab in small]
         draws = _draws(spark, small_counts, n, seed, label)
-        idx = spark.createDataFrame(
+        idx = literal_frame(
+            spark,
             [(i, index[lab]) for i, (lab, _) in enumerate(small_counts)], "_small_index long, _label_index long"
         )
         draws = draws.withColumn("_small_index", (F.col("_draw_id") / n).cast("long")).join(F.broadcast(idx), "_small_index")

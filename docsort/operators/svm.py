@@ -36,7 +36,7 @@ from docsort.session import checkpoint_root
 log = logging.getLogger(__name__)
 
 # Stored feature weights per training task; more tasks only add per-pass overhead.
-NNZ_PER_PARTITION = 2_000_000
+NNZ_PER_PARTITION = 500_000
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,43 @@ class SvmSettings:
     max_cg: int = 250
 
 
+BLOCK_NNZ = 250_000
+BLOCK_SCHEMA = "labels binary, offsets binary, indices binary, values binary, nnz long"
+
+
+def _pack_blocks(batches):
+    """Packs (label_id, indices, values) rows into blocks of NumPy buffers."""
+    for rb in batches:
+        if rb.num_rows == 0:
+            continue
+        lab = rb.column(0).to_numpy(zero_copy_only=False).astype(np.int32)
+        ind, val = rb.column(1), rb.column(2)
+        offs = ind.offsets.to_numpy().astype(np.int64)
+        idx = ind.values.to_numpy(zero_copy_only=False)[offs[0] : offs[-1]].astype(np.int32)
+        vals = val.values.to_numpy(zero_copy_only=False)[offs[0] : offs[-1]].astype(np.float64)
+        offs = offs - offs[0]
+        start = 0
+        while start < len(lab):
+            stop = start + 1
+            limit = offs[start] + BLOCK_NNZ
+            stop = max(stop, int(np.searchsorted(offs, limit, side="right")) - 1)
+            stop = min(stop, len(lab))
+            lo, hi = offs[start], offs[stop]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "labels": [lab[start:stop].tobytes()],
+                    "offsets": [(offs[start : stop + 1] - lo).tobytes()],
+                    "indices": [idx[lo:hi].tobytes()],
+                    "values": [vals[lo:hi].tobytes()],
+                    "nnz": [int(hi - lo)],
+                },
+                schema=pa.schema(
+                    [("labels", pa.binary()), ("offsets", pa.binary()), ("indices", pa.binary()), ("values", pa.binary()), ("nnz", pa.int64())]
+                ),
+            )
+            start = stop
+
+
 def _pass_fn(bc, n_features: int, n_models: int, C: float, weights: np.ndarray, binary: bool, mode: str):
     V, V1, K = n_features, n_features + 1, n_models
 
@@ -61,44 +98,44 @@ def _pass_fn(bc, n_features: int, n_models: int, C: float, weights: np.ndarray,
         diag = np.zeros((V1, K)) if mode == "grad" else None
         loss = np.zeros(K)
         for rb in batches:
-            n = rb.num_rows
-            if n == 0:
-                continue
-            lab = rb.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            ind, val = rb.column(1), rb.column(2)
-            offs = ind.offsets.to_numpy()
-            idx = ind.values.to_numpy(zero_copy_only=False)[offs[0] : offs[-1]].astype(np.int64)
-            vals = val.values.to_numpy(zero_copy_only=False)[offs[0] : offs[-1]].astype(np.float64)
-            rows = np.repeat(np.arange(n), np.diff(offs))
-            if binary:
-                Y = np.where(lab == 1, 1.0, -1.0)[:, None]
-                Cm = (C * weights[lab])[:, None]
-            else:
-                pos = lab[:, None] == np.arange(K)[None, :]
-                Y = np.where(pos, 1.0, -1.0)
-                Cm = np.where(pos, C * weights[None, :], C)
-            Z = np.empty((n, K))
-            for k in range(K):
-                Z[:, k] = np.bincount(rows, weights=vals * W[idx, k], minlength=n) + W[V, k]
-            M = 1.0 - Y * Z
-            A = M > 0
-            if mode == "grad":
-                loss += (Cm * M * M * A).sum(axis=0)
-                coef = -2.0 * Cm * Y * M * A
-                curv = 2.0 * Cm * A
-                for k in range(K):
-                    acc[:V, k] += np.bincount(idx, weights=vals * coef[rows, k], minlength=V)
-                    diag[:V, k] += np.bincount(idx, weights=vals * vals * curv[rows, k], minlength=V)
-                acc[V] += coef.sum(axis=0)
-                diag[V] += curv.sum(axis=0)
-            else:
-                XD = np.empty((n, K))
-                for k in range(K):
-                    XD[:, k] = np.bincount(rows, weights=vals * D[idx, k], minlength=n) + D[V, k]
-                coef = 2.0 * Cm * A * XD
+            for b in range(rb.num_rows):
+                lab = np.frombuffer(rb.column(0)[b].as_py(), dtype=np.int32).astype(np.int64)
+                offs = np.frombuffer(rb.column(1)[b].as_py(), dtype=np.int64)
+                idx = np.frombuffer(rb.column(2)[b].as_py(), dtype=np.int32).astype(np.int64)
+                vals = np.frombuffer(rb.column(3)[b].as_py(), dtype=np.float64)
+                n = len(lab)
+                if n == 0:
+                    continue
+                rows = np.repeat(np.arange(n), np.diff(offs))
+                if binary:
+                    Y = np.where(lab == 1, 1.0, -1.0)[:, None]
+                    Cm = (C * weights[lab])[:, None]
+                else:
+                    pos = lab[:, None] == np.arange(K)[None, :]
+                    Y = np.where(pos, 1.0, -1.0)
+                    Cm = np.where(pos, C * weights[None, :], C)
+                Z = np.empty((n, K))
                 for k in range(K):
-                    acc[:V, k] += np.bincount(idx, weights=vals * coef[rows, k], minlength=V)
-                acc[V] += coef.sum(axis=0)
+                    Z[:, k] = np.bincount(rows, weights=vals * W[idx, k], minlength=n) + W[V, k]
+                M = 1.0 - Y * Z
+                A = M > 0
+                if mode == "grad":
+                    loss += (Cm * M * M * A).sum(axis=0)
+                    coef = -2.0 * Cm * Y * M * A
+                    curv = 2.0 * Cm * A
+                    for k in range(K):
+                        acc[:V, k] += np.bincount(idx, weights=vals * coef[rows, k], minlength=V)
+                        diag[:V, k] += np.bincount(idx, weights=vals * vals * curv[rows, k], minlength=V)
+                    acc[V] += coef.sum(axis=0)
+                    diag[V] += curv.sum(axis=0)
+                else:
+                    XD = np.empty((n, K))
+                    for k in range(K):
+                        XD[:, k] = np.bincount(rows, weights=vals * D[idx, k], minlength=n) + D[V, k]
+                    coef = 2.0 * Cm * A * XD
+                    for k in range(K):
+                        acc[:V, k] += np.bincount(idx, weights=vals * coef[rows, k], minlength=V)
+                    acc[V] += coef.sum(axis=0)
         blocks = [acc] if diag is None else [acc, diag]
         stacked = np.vstack(blocks + [loss[None, :]])
         slots = np.nonzero(np.any(stacked != 0.0, axis=1))[0]
@@ -174,18 +211,23 @@ def fit_squared_hinge(
     binary = n_classes == 2
     K = 1 if binary else n_classes
     checkpoint_root(vectors.sparkSession)
-    # The training rows are checkpointed to the shared checkpoint folder: every
-    # pass then plans a plain scan instead of the whole feature lineage, and a
-    # lost executor re-reads its rows instead of recomputing the features.
     rows = vectors.select(
         F.col("label_id").cast("int"), F.col("indices").cast("array<int>"), F.col("values").cast("array<double>")
-    ).checkpoint(eager=True)
-    # Few, large tasks per pass: about NNZ_PER_PARTITION stored weights each (a narrow coalesce).
-    nnz = rows.agg(F.sum(F.size("indices"))).first()[0] or 0
-    wanted = max(1, min(rows.rdd.getNumPartitions(), -(-int(nnz) // NNZ_PER_PARTITION)))
-    data = (rows.coalesce(wanted) if wanted < rows.rdd.getNumPartitions() else rows).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    # Rows are packed once into NumPy blocks of about BLOCK_NNZ weights, so every
+    # pass moves a few large binary values from the JVM to Python rather than
+    # millions of array elements. The blocks are checkpointed to the shared
+    # folder: passes plan a plain scan, and a lost executor re-reads its blocks.
+    packed = rows.mapInArrow(_pack_blocks, BLOCK_SCHEMA).checkpoint(eager=True)
+    size = packed.agg(F.sum("nnz"), F.count(F.lit(1))).first()
+    nnz, blocks = int(size[0] or 0), int(size[1] or 0)
+    wanted = max(1, min(packed.rdd.getNumPartitions(), -(-nnz // NNZ_PER_PARTITION)))
+    data = (packed.coalesce(wanted) if wanted < packed.rdd.getNumPartitions() else packed).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     try:
         data.count()
+        log.info("squared-hinge SVM: %d stored weights in %d blocks, %d tasks", nnz, blocks, wanted)
         passes = _Passes(data, n_features, K, float(settings.C), np.asarray(class_weights, dtype=np.float64), binary)
         W = _newton_cg(passes, n_features + 1, K, settings)
         log.info("squared-hinge SVM: %d distributed passes, %.1f s", passes.count, passes.seconds)
@@ -219,6 +261,7 @@ def _newton_cg(passes: _Passes, V1: int, K: int, s: SvmSettings) -> np.ndarray:
                 break
             step = np.where(accepted, 0.0, step * 0.5)
         W, f, G, diag = W_new, f_new, G_new, diag_new
+        log.debug("newton step: worst relative gradient %.3g after %d passes", float(np.max(np.linalg.norm(G, axis=0) / np.maximum(g0, 1e-300))), passes.count)
     return W
 
 

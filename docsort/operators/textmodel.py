@@ -22,6 +22,7 @@ from docsort.operators import features as FT
 from docsort.operators.ranking import bounded_broadcast
 from docsort.operators.svm import SvmSettings, balanced_weights, fit_squared_hinge
 from docsort.session import checkpoint_root
+from docsort.sources.tables import literal_frame
 
 # Coefficient tables up to this many rows are broadcast to the scoring tasks.
 COEFFICIENT_BROADCAST_MAX_ROWS = 5_000_000
@@ -75,7 +76,7 @@ def fit_text_classifier(
     labels = [c[0] for c in counts]
     if len(labels) < 2:
         raise ValueError("training needs at least two labels")
-    label_ids = spark.createDataFrame([(lab, i) for i, lab in enumerate(labels)], "label string, label_id int")
+    label_ids = literal_frame(spark, [(lab, i) for i, lab in enumerate(labels)], "label string, label_id int")
     keys = rows.select(key, label).join(F.broadcast(label_ids.withColumnRenamed("label", label)), label)
     keys = keys.select(key, "label_id")
     n_docs = sum(c[1] for c in counts)
@@ -107,7 +108,8 @@ def _model_from_weights(
     )
     coefficients = spark.createDataFrame(pdf, "term_id int, label_id int, coef double")
     intercepts = [float(x) for x in W[V]]
-    classes = spark.createDataFrame(
+    classes = literal_frame(
+        spark,
         [(lab, i, intercepts[i]) for i, lab in enumerate(labels)], "label string, label_id int, intercept double"
     )
     return TextModel(classes, vocab.select("term", "term_id", "df", "idf"), coefficients, vectorizer, labels, intercepts)
@@ -123,7 +125,7 @@ def model_from_tables(
     labels = [r[0] for r in rows]
     intercepts = [float(r[1]) for r in rows]
     spark = classes.sparkSession
-    ids = spark.createDataFrame([(lab, i) for i, lab in enumerate(labels)], "label string, label_id int")
+    ids = literal_frame(spark, [(lab, i) for i, lab in enumerate(labels)], "label string, label_id int")
     vocab = FT.fit_vocabulary(
         vocabulary.select("term", F.lit(1).alias("tf")), 1, None
     ).select("term", "term_id").join(vocabulary.select("term", "idf"), "term")
@@ -201,7 +203,8 @@ def save_model(model: TextModel, path: str) -> None:
     model.classes.write.mode("overwrite").parquet(f"{path}/classes")
     model.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
     model.coefficients.write.mode("overwrite").parquet(f"{path}/coefficients")
-    params = spark.createDataFrame(
+    params = literal_frame(
+        spark,
         [(v.lo, v.hi, v.min_df, v.max_features, v.sublinear, list(v.stop_words))],
         "lo int, hi int, min_df int, max_features int, sublinear boolean, stop_words array<string>",
     )

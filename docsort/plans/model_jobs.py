@@ -187,7 +187,9 @@ def fit_svm(spark: SparkSession, d: str) -> DataFrame:
     """
     rows = labelled_transcripts(spark, d, THREE_LABELS)
     vec = VectorizerSettings(1, 2, 2, 100_000, True, tuple(_stops(spark, d)))
-    model = fit_text_classifier(rows, vec, SvmSettings(C=1.0, max_iter=100, tol=0.0, abs_tol=1e-8))
+    # A gradient norm below 1e-6 puts every coefficient within 1e-6 of the optimum
+    # (the objective is 1-strongly convex).
+    model = fit_text_classifier(rows, vec, SvmSettings(C=1.0, max_iter=100, tol=0.0, abs_tol=1e-6))
     per_label = F.array(*[F.struct(F.lit(lab).alias("label"), F.lit(i).alias("label_id")) for i, lab in enumerate(model.labels)])
     dense = model.vocabulary.select("term", "term_id", F.inline(per_label))
     coefs = dense.join(model.coefficients, ["term_id", "label_id"], "left").select(
@@ -214,7 +216,9 @@ def category_model(spark: SparkSession, d: str) -> TextModel:
     ).where(F.col("label").isin(labels))
     rows = corpus.drop_short(rows, "text", 50)
     vec = VectorizerSettings(1, 2, 2, 100_000, True, tuple(_stops(spark, d)))
-    return fit_text_classifier(rows, vec, SvmSettings(C=1.0, max_iter=50, tol=recipes.RECIPE_TOLERANCE))
+    return fit_text_classifier(
+        rows, vec, SvmSettings(C=1.0, max_iter=50, tol=recipes.RECIPE_TOLERANCE, max_cg=recipes.RECIPE_CG_STEPS)
+    )
 
 
 def _run_recipe(name: str):

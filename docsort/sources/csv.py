@@ -139,6 +139,6 @@ def read_labeled_tsv(
             _nullify("text", na_values).alias("text"),
         )
     else:
-        rows = spark.createDataFrame([], "file_path string, file_name string, label string, text string")
-    failures = spark.createDataFrame(failed, "path string, error string")
+        rows = literal_frame(spark, [], "file_path string, file_name string, label string, text string")
+    failures = literal_frame(spark, failed, "path string, error string")
     return rows, failures
