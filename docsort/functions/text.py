@@ -128,3 +128,8 @@ def keywords_from_json(c) -> Column:
 def truncate_to_second(c) -> Column:
     """Drops the fraction of a second of a timestamp_ntz."""
     return F.date_trunc("second", _col(c)).cast("timestamp_ntz")
+
+
+def day_number(ts) -> Column:
+    """Days since 1970 of a timestamp: a coarse key that grows with time, for ranking by time."""
+    return F.unix_date(F.to_date(_col(ts)))

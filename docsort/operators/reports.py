@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsort.functions.text import (
+    day_number,
     format_created_at,
     keywords_from_json,
     snippet,
@@ -22,11 +23,6 @@ from docsort.operators.ranking import bucketed_rank
 from docsort.operators.sampling import assign_ids
 
 
-def day_bucket(ts) -> F.Column:
-    """Days since 1970 of a timestamp: a coarse key for ranking by time."""
-    return F.unix_date(F.to_date(F.col(ts) if isinstance(ts, str) else ts))
-
-
 def register_users(users: DataFrame, signups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Loads signups into accounts; returns (new accounts, rejected signups).
 
@@ -55,7 +51,7 @@ def register_users(users: DataFrame, signups: DataFrame) -> tuple[DataFrame, Dat
     )
     last_id = users.agg(F.max("id")).first()[0] or 0
     accepted = flagged.where(F.col("reason").isNull()).drop("reason")
-    new = assign_ids(accepted, last_id, [F.col("submitted_at"), F.col("signup_id")], [day_bucket("submitted_at")])
+    new = assign_ids(accepted, last_id, [F.col("submitted_at"), F.col("signup_id")], [day_number("submitted_at")])
     new = new.select("signup_id", "id", "name", "email", truncate_to_second("submitted_at").alias("created_at"))
     rejected = flagged.where(F.col("reason").isNotNull()).select("signup_id", "name", "email", "submitted_at", "reason")
     return new, rejected
@@ -105,7 +101,7 @@ def report_history(reports: DataFrame) -> DataFrame:
         reports,
         ["user_id"],
         [F.desc("created_at"), F.desc("id")],
-        [-day_bucket("created_at")],
+        [-day_number("created_at")],
         "position",
     )
     return ranked.select(

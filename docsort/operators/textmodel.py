@@ -115,28 +115,6 @@ def _model_from_weights(
     return TextModel(classes, vocab.select("term", "term_id", "df", "idf"), coefficients, vectorizer, labels, intercepts)
 
 
-def model_from_tables(
-    classes: DataFrame, vocabulary: DataFrame, coefficients: DataFrame, vectorizer: VectorizerSettings
-) -> TextModel:
-    """A model from its tables: classes(label, intercept), vocabulary(term, idf) and
-    coefficients(label, term, coef). Label ids follow sorted label order and term
-    ids sorted term order."""
-    rows = sorted(classes.select("label", "intercept").collect(), key=lambda r: r[0])
-    labels = [r[0] for r in rows]
-    intercepts = [float(r[1]) for r in rows]
-    spark = classes.sparkSession
-    ids = literal_frame(spark, [(lab, i) for i, lab in enumerate(labels)], "label string, label_id int")
-    vocab = FT.fit_vocabulary(
-        vocabulary.select("term", F.lit(1).alias("tf")), 1, None
-    ).select("term", "term_id").join(vocabulary.select("term", "idf"), "term")
-    vocab = vocab.withColumn("df", F.lit(None).cast("bigint"))
-    coef = coefficients.join(F.broadcast(ids), "label").join(vocab.select("term", "term_id"), "term").select(
-        "term_id", "label_id", "coef"
-    )
-    cls = ids.join(classes.select("label", "intercept"), "label")
-    return TextModel(cls, vocab, coef, vectorizer, labels, intercepts)
-
-
 def decision_scores(model: TextModel, docs: DataFrame, key: str, text: str) -> DataFrame:
     """Adds ``scores``: margins ``w_k . x + b_k`` in label order for every row of ``docs``.
 

@@ -12,11 +12,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docsort.functions.text import combine_text, strip_text, truncate_to_second
+from docsort.functions.text import combine_text, strip_text
 from docsort.operators import corpus, metrics, sampling
 from docsort.operators import features as FT
-from docsort.operators.classify import admit_text, first_keyword_category, match_keywords
-from docsort.operators.reports import day_bucket
+from docsort.operators.classify import classified_pastes, first_keyword_category, match_keywords
 from docsort.operators.svm import SvmSettings
 from docsort.operators.textmodel import (
     TextModel,
@@ -38,8 +37,6 @@ SEED = 42
 SIX_LABELS = list(recipes.SIX_LABELS)
 THREE_LABELS = list(recipes.THREE_LABELS)
 DEFAULT_CATEGORY = "General Medicine"
-PASTED_FILENAME = "text_input.txt"
-STORED_TEXT_CHARS = 2000
 
 
 def _stops(spark: SparkSession, d: str) -> list[str]:
@@ -304,29 +301,6 @@ def reclassify_reports(spark: SparkSession, d: str) -> DataFrame:
     return matched.select("id", "user_id", "category", "confidence", "keywords", changed.alias("changed"))
 
 
-def classified_pastes(model: TextModel, pastes: DataFrame, categories: DataFrame, last_id: int) -> tuple[DataFrame, DataFrame]:
-    """(new report rows, rejected pastes) for distinct pastes, ids above ``last_id`` in
-    (received_at, paste_id) order. Shared by the batch and the streaming job."""
-    admitted = admit_text(pastes, "text", 10)
-    rejected = admitted.where(~F.col("accepted")).select("paste_id", "user_id", "received_at", "text", "reject_reason")
-    ok = admitted.where(F.col("accepted")).select("paste_id", "user_id", "received_at", "text")
-    scored = predict(model, ok, "paste_id", "text", out="category")
-    matched = match_keywords(scored, categories, "text", "category", "keywords")
-    ranked = sampling.assign_ids(matched, last_id, [F.col("received_at"), F.col("paste_id")], [day_bucket("received_at")])
-    rows = ranked.select(
-        "paste_id",
-        "id",
-        "user_id",
-        F.lit(PASTED_FILENAME).alias("filename"),
-        F.substring("text", 1, STORED_TEXT_CHARS).alias("extracted_text"),
-        "category",
-        "confidence",
-        "keywords",
-        truncate_to_second("received_at").alias("created_at"),
-    )
-    return rows, rejected
-
-
 def classify_pastes_batch(spark: SparkSession, d: str) -> DataFrame:
     """Classifies every distinct pasted text and appends the admitted ones to a report log."""
     model = category_model(spark, d)
