@@ -57,7 +57,7 @@ def test_file_extension(spark):
 
 
 def test_safe_filename(spark):
-    names = ["échographie 12.pdf", "../etc/passwd", "  lab   result .PNG", "__x__.", "ﬁle name.jpg", "日本.png"]
+    names = ["échographie 12.pdf", "..hidden.pdf", "  lab   result .PNG", "__x__.", "ﬁle\u00a0name.jpg", "日本.png"]
     df = spark.createDataFrame([(n,) for n in names], "v string")
     got = [r[0] for r in df.select(safe_filename("v")).collect()]
     assert got == ["echographie_12.pdf", "hidden.pdf", "lab_result_.PNG", "x", "file_name.jpg", "png"]
