@@ -81,15 +81,18 @@ def fit_vocabulary(tf: DataFrame, min_df: int = 1, max_features: int | None = No
         cum = Window.orderBy(F.desc("total")).rowsBetween(Window.unboundedPreceding, 0)
         reach = hist.select("total", F.sum("n_terms").over(cum).alias("reach"))
         threshold = reach.where(F.col("reach") >= max_features).agg(F.max("total")).first()[0]
-        candidates = stats if threshold is None else stats.where(F.col("total") >= F.lit(threshold))
-        ranked = bucketed_rank(
-            candidates,
-            [],
-            [F.desc("total"), F.asc("term")],
-            [-F.col("total"), F.substring("term", 1, 2)],
-            rank_col="_by_count",
-        )
-        stats = ranked.where(F.col("_by_count") <= max_features).drop("_by_count")
+        if threshold is not None:
+            # Fewer than max_features terms lie above the threshold; ties at it are
+            # cut by term order.
+            candidates = stats.where(F.col("total") >= F.lit(threshold))
+            ranked = bucketed_rank(
+                candidates,
+                [],
+                [F.desc("total"), F.asc("term")],
+                [-F.col("total"), F.substring("term", 1, 2)],
+                rank_col="_by_count",
+            )
+            stats = ranked.where(F.col("_by_count") <= max_features).drop("_by_count")
     numbered = bucketed_rank(stats, [], [F.asc("term")], [F.substring("term", 1, 2)], rank_col="_by_term")
     return numbered.select("term", (F.col("_by_term") - 1).cast("int").alias("term_id"), "df", "total")
 

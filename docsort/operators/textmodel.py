@@ -175,18 +175,18 @@ def predict(model: TextModel, docs: DataFrame, key: str, text: str, out: str = "
 
 
 def save_model(model: TextModel, path: str) -> None:
-    """Writes the model tables under ``path`` (overwriting a model stored there)."""
+    """Writes the model tables under ``path``, which must not hold a model yet."""
     v = model.vectorizer
     spark = model.classes.sparkSession
-    model.classes.write.mode("overwrite").parquet(f"{path}/classes")
-    model.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
-    model.coefficients.write.mode("overwrite").parquet(f"{path}/coefficients")
+    model.classes.write.mode("errorifexists").parquet(f"{path}/classes")
+    model.vocabulary.write.mode("errorifexists").parquet(f"{path}/vocabulary")
+    model.coefficients.write.mode("errorifexists").parquet(f"{path}/coefficients")
     params = literal_frame(
         spark,
         [(v.lo, v.hi, v.min_df, v.max_features, v.sublinear, list(v.stop_words))],
         "lo int, hi int, min_df int, max_features int, sublinear boolean, stop_words array<string>",
     )
-    params.write.mode("overwrite").parquet(f"{path}/params")
+    params.write.mode("errorifexists").parquet(f"{path}/params")
 
 
 def load_model(spark: SparkSession, path: str) -> TextModel:

@@ -67,7 +67,7 @@ def fine_tune_embedding_head(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.broadcast(names.select(F.col("label_id").alias("predicted_id"), F.col("label").alias("prediction"))), "predicted_id"
     ).select("label", "prediction")
     folder = new_output_dir(spark, "embedding_head")
-    model.write().overwrite().save(f"{folder}/head")
+    model.write().save(f"{folder}/head")
     split.select("label").distinct().orderBy("label").write.parquet(f"{folder}/labels")
     pred.write.parquet(f"{folder}/test_predictions")
     loss_by_epoch_of(spark, tables_dir).write.parquet(f"{folder}/loss_by_epoch")

@@ -169,10 +169,10 @@ def run_recipe(
     if output_dir is None:
         output_dir = new_output_dir(spark, r.name)
     save_model(model, f"{output_dir}/model")
-    predictions.select("row_id", "label", "prediction", "confidence").write.mode("overwrite").parquet(
+    predictions.select("row_id", "label", "prediction", "confidence").write.mode("errorifexists").parquet(
         f"{output_dir}/test_predictions"
     )
-    metrics.accuracy(spark.read.parquet(f"{output_dir}/test_predictions")).write.mode("overwrite").parquet(
+    metrics.accuracy(spark.read.parquet(f"{output_dir}/test_predictions")).write.mode("errorifexists").parquet(
         f"{output_dir}/accuracy"
     )
     probes = read_table(spark, tables_dir, "example_texts").where(F.col("kind") == "probe")
@@ -183,8 +183,8 @@ def run_recipe(
         F.col("prediction").alias("predicted"),
         F.when(F.col("label").isNotNull(), F.col("label") == F.col("prediction")).alias("correct"),
     )
-    probe_pred.write.mode("overwrite").parquet(f"{output_dir}/probes")
-    metrics.whole_percent(spark.read.parquet(f"{output_dir}/probes")).write.mode("overwrite").parquet(
+    probe_pred.write.mode("errorifexists").parquet(f"{output_dir}/probes")
+    metrics.whole_percent(spark.read.parquet(f"{output_dir}/probes")).write.mode("errorifexists").parquet(
         f"{output_dir}/probe_score"
     )
     report = metrics.class_report(spark.read.parquet(f"{output_dir}/test_predictions"), "label", "prediction")

@@ -83,7 +83,7 @@ def write_corpus_csv(df: DataFrame, path: str) -> None:
     """Writes CSV with a header and no index column; values keep their outer white
     space, every field is quoted and inner quotes are doubled."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
