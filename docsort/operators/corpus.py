@@ -97,7 +97,7 @@ def lemmatize(df: DataFrame, tokens: str, lexicon: DataFrame, key: str = "row_id
     array stays null and an empty one stays empty.
     """
     lex = bounded_broadcast(lexicon.select(F.col("form").alias("_tok"), F.col("lemma").alias("_lemma")), DIMENSION_MAX_ROWS)
-    base = df.repartition(key)
+    base = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
     exploded = base.select(key, F.posexplode_outer(tokens).alias("_pos", "_tok")).where(F.col("_pos").isNotNull())
     looked = exploded.join(lex, "_tok", "left").select(
         key, F.struct("_pos", F.coalesce("_lemma", "_tok").alias("w")).alias("_pw")
@@ -114,6 +114,16 @@ def clean_tokens(text, stop_words: list[str]) -> F.Column:
     return remove_words(split_words(letters_only(text)), stop_words)
 
 
+def _clean_token_column(df: DataFrame, text: str, stop_words: list[str], out: str) -> DataFrame:
+    from docsort.operators.features import remove_stop_words
+
+    staged = df.withColumn("_letters", split_words(letters_only(text)))
+    if not stop_words:
+        return staged.withColumnRenamed("_letters", out)
+    removed = remove_stop_words(staged, "_letters", out, stop_words)
+    return removed.withColumn(out, F.when(F.col(text).isNull(), F.lit(None)).otherwise(F.col(out))).drop("_letters")
+
+
 def clean_text(
     df: DataFrame, text: str, stop_words: list[str], lexicon: DataFrame, key: str = "row_id", out: str = "clean_text"
 ) -> DataFrame:
@@ -122,6 +132,6 @@ def clean_text(
     Stop words go before lemmas, so a lemma may equal a stop word. A null text
     gives null; text without letters gives ''.
     """
-    with_tokens = df.withColumn("_clean_tokens", clean_tokens(text, stop_words))
+    with_tokens = _clean_token_column(df, text, stop_words, "_clean_tokens")
     lemmatized = lemmatize(with_tokens, "_clean_tokens", lexicon, key=key, out="_clean_lemmas")
     return lemmatized.withColumn(out, F.array_join("_clean_lemmas", " ")).drop("_clean_tokens", "_clean_lemmas")

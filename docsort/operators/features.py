@@ -36,24 +36,38 @@ def add_terms(
     before n-grams are formed, so n-grams span removed words. A null text gives null.
     """
     tokens = F.col(text) if pre_tokenized else tokenize(text)
-    # The remover's hash-set lookup cannot take a null array, so nulls pass as
-    # empty arrays and come back as null at the end.
-    staged = df.withColumn("_no_text", F.col(text).isNull()).withColumn(
-        "_tokens", F.coalesce(tokens, F.array().cast("array<string>"))
-    )
-    if stop_words:
-        remover = StopWordsRemover(inputCol="_tokens", outputCol="_kept", stopWords=list(stop_words), caseSensitive=True)
-        staged = remover.transform(staged).drop("_tokens")
-    else:
+    staged = df.withColumn("_no_text", F.col(text).isNull()).withColumn("_tokens", tokens)
+    staged = remove_stop_words(staged, "_tokens", "_kept", stop_words or [])
+    if "_kept" not in staged.columns:
         staged = staged.withColumnRenamed("_tokens", "_kept")
+    else:
+        staged = staged.drop("_tokens")
     kept = F.col("_kept")
     grams = F.concat(*[ngrams(kept, n) for n in range(lo, hi + 1)]) if hi > lo or lo > 1 else kept
     return staged.withColumn(out, F.when(F.col("_no_text"), F.lit(None)).otherwise(grams)).drop("_kept", "_no_text")
 
 
+def remove_stop_words(df: DataFrame, tokens: str, out: str, stop_words: list[str]) -> DataFrame:
+    """Adds ``out``: ``tokens`` without the listed words (exact match, order and repeats
+    kept), using MLlib's hash-set remover. A null array gives an empty one; with no
+    stop words the frame is returned unchanged."""
+    if not stop_words:
+        return df
+    # The remover cannot take a null array, so nulls pass as empty arrays.
+    staged = df.withColumn("_sw_in", F.coalesce(F.col(tokens), F.array().cast("array<string>")))
+    remover = StopWordsRemover(inputCol="_sw_in", outputCol=out, stopWords=list(stop_words), caseSensitive=True)
+    return remover.transform(staged).drop("_sw_in")
+
+
 def partition_documents(df: DataFrame, key: str, num_partitions: int | None = None) -> DataFrame:
-    """Hash-partitions documents by ``key`` so per-document aggregates need no later shuffle."""
-    return df.repartition(num_partitions, key) if num_partitions else df.repartition(key)
+    """Hash-partitions documents by ``key`` so per-document aggregates need no later shuffle.
+
+    The partition count is explicit (``spark.sql.shuffle.partitions`` by default) so
+    adaptive execution does not merge the partitions of this CPU-heavy text stage
+    into fewer tasks than there are cores.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key)
 
 
 def term_frequencies(docs: DataFrame, key: str = "row_id", terms: str = "terms", sublinear: bool = True) -> DataFrame:

@@ -27,7 +27,7 @@ from docsort.operators.textmodel import (
     softmax_confidence,
 )
 from docsort.plans import recipes
-from docsort.session import new_output_dir
+from docsort.session import checkpoint_root, new_output_dir
 from docsort.sources import report_log
 from docsort.sources.tables import read_table, small_list
 
@@ -152,11 +152,17 @@ def term_frequencies(spark: SparkSession, d: str) -> DataFrame:
 
 def _vocabulary(spark: SparkSession, d: str):
     docs = _transcript_terms(spark, d)
-    tf = FT.term_frequencies(docs, "row_id", "terms")
+    checkpoint_root(spark)
+    # Term counts feed the vocabulary, its cut and the weights: checkpointed once.
+    tf = FT.term_frequencies(docs, "row_id", "terms").checkpoint(eager=True)
     vocab = FT.fit_vocabulary(tf, 2, 50_000)
     return docs, tf, vocab
 
 
+def _n_transcripts(spark: SparkSession, d: str) -> int:
+    return read_table(spark, d, "transcripts").where(F.col("transcription").isNotNull()).count()
+
+
 def fit_vocabulary(spark: SparkSession, d: str) -> DataFrame:
     """The 1-2-gram vocabulary of the transcripts: min_df 2, top 50,000 by total count."""
     return _vocabulary(spark, d)[2]
@@ -164,14 +170,15 @@ def fit_vocabulary(spark: SparkSession, d: str) -> DataFrame:
 
 def fit_idf(spark: SparkSession, d: str) -> DataFrame:
     """Smoothed idf of every vocabulary term."""
-    docs, _, vocab = _vocabulary(spark, d)
-    return FT.fit_idf(vocab, docs.count()).select("term", "df", "idf")
+    _, _, vocab = _vocabulary(spark, d)
+    return FT.fit_idf(vocab, _n_transcripts(spark, d)).select("term", "df", "idf")
 
 
 def tfidf(spark: SparkSession, d: str) -> DataFrame:
     """L2-normalised sublinear TF-IDF weights of every transcript over the vocabulary."""
-    docs, tf, vocab = _vocabulary(spark, d)
-    return FT.tfidf(tf, FT.fit_idf(vocab, docs.count()), "row_id")
+    _, tf, vocab = _vocabulary(spark, d)
+    vocab = FT.fit_idf(vocab, _n_transcripts(spark, d)).checkpoint(eager=True)
+    return FT.tfidf(tf, vocab, "row_id", vocabulary_bound=50_000)
 
 
 # ---------------------------------------------------------------- training
