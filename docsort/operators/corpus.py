@@ -88,7 +88,9 @@ def union_corpora(*inputs: tuple[str, DataFrame]) -> DataFrame:
     return out
 
 
-def lemmatize(df: DataFrame, tokens: str, lexicon: DataFrame, key: str = "row_id", out: str = "lemmas") -> DataFrame:
+def lemmatize(
+    df: DataFrame, tokens: str, lexicon: DataFrame, key: str = "row_id", out: str = "lemmas", partitioned: bool = False
+) -> DataFrame:
     """Replaces each token by ``lexicon.lemma`` where ``lexicon.form`` equals it; unknown tokens stay.
 
     Tokens are exploded with their positions, looked up with a broadcast join
@@ -97,7 +99,7 @@ def lemmatize(df: DataFrame, tokens: str, lexicon: DataFrame, key: str = "row_id
     array stays null and an empty one stays empty.
     """
     lex = bounded_broadcast(lexicon.select(F.col("form").alias("_tok"), F.col("lemma").alias("_lemma")), DIMENSION_MAX_ROWS)
-    base = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    base = df if partitioned else df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
     exploded = base.select(key, F.posexplode_outer(tokens).alias("_pos", "_tok")).where(F.col("_pos").isNotNull())
     looked = exploded.join(lex, "_tok", "left").select(
         key, F.struct("_pos", F.coalesce("_lemma", "_tok").alias("w")).alias("_pw")
@@ -132,6 +134,9 @@ def clean_text(
     Stop words go before lemmas, so a lemma may equal a stop word. A null text
     gives null; text without letters gives ''.
     """
-    with_tokens = _clean_token_column(df, text, stop_words, "_clean_tokens")
-    lemmatized = lemmatize(with_tokens, "_clean_tokens", lexicon, key=key, out="_clean_lemmas")
+    # Partitioned by key first, so the token expressions run on every core and the
+    # lemma lookup needs no second shuffle.
+    base = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    with_tokens = _clean_token_column(base, text, stop_words, "_clean_tokens")
+    lemmatized = lemmatize(with_tokens, "_clean_tokens", lexicon, key=key, out="_clean_lemmas", partitioned=True)
     return lemmatized.withColumn(out, F.array_join("_clean_lemmas", " ")).drop("_clean_tokens", "_clean_lemmas")

@@ -59,6 +59,17 @@ def remove_stop_words(df: DataFrame, tokens: str, out: str, stop_words: list[str
     return remover.transform(staged).drop("_sw_in")
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spreads rows over at least as many partitions as the cluster has cores.
+
+    A table stored as one large row group is read by one task; CPU-heavy text
+    expressions on it would then run on one core. Inputs that already have
+    enough partitions are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def partition_documents(df: DataFrame, key: str, num_partitions: int | None = None) -> DataFrame:
     """Hash-partitions documents by ``key`` so per-document aggregates need no later shuffle.
 

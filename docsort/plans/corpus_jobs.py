@@ -74,7 +74,7 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strip_labels_and_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels and transcriptions without outer white space."""
-    t = read_table(spark, tables_dir, "transcripts")
+    t = FT.spread_rows(read_table(spark, tables_dir, "transcripts").select("row_id", "medical_specialty", "transcription"))
     return t.select("row_id", strip_text("medical_specialty").alias("label"), strip_text("transcription").alias("text"))
 
 
@@ -115,7 +115,7 @@ def union_corpora(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenize_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-case word tokens of two or more characters per transcription."""
-    t = read_table(spark, tables_dir, "transcripts")
+    t = FT.spread_rows(read_table(spark, tables_dir, "transcripts").select("row_id", "transcription"))
     return t.select("row_id", tokenize("transcription").alias("tokens"))
 
 
@@ -129,11 +129,10 @@ def transcript_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lemmatize_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Letters-only transcription tokens replaced by their lexicon lemmas."""
-    t = read_table(spark, tables_dir, "transcripts").select(
-        "row_id", split_words(letters_only("transcription")).alias("tokens")
-    )
+    t = FT.partition_documents(read_table(spark, tables_dir, "transcripts").select("row_id", "transcription"), "row_id")
+    t = t.select("row_id", split_words(letters_only("transcription")).alias("tokens"))
     lex = read_table(spark, tables_dir, "word_forms")
-    return corpus.lemmatize(t, "tokens", lex, key="row_id", out="lemmas").select("row_id", "lemmas")
+    return corpus.lemmatize(t, "tokens", lex, key="row_id", out="lemmas", partitioned=True).select("row_id", "lemmas")
 
 
 def clean_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
