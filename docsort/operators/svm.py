@@ -36,7 +36,7 @@ from docsort.session import checkpoint_root
 log = logging.getLogger(__name__)
 
 # Stored feature weights per training task; more tasks only add per-pass overhead.
-NNZ_PER_PARTITION = 500_000
+NNZ_PER_PARTITION = 4_000_000
 
 
 @dataclass(frozen=True)

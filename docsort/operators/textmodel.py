@@ -11,6 +11,7 @@ broadcast model tables whose size is bounded by the vocabulary cap.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,6 +25,8 @@ from docsort.operators.svm import SvmSettings, balanced_weights, fit_squared_hin
 from docsort.session import checkpoint_root
 from docsort.sources.tables import literal_frame
 
+log = logging.getLogger(__name__)
+
 # Coefficient tables up to this many rows are broadcast to the scoring tasks.
 COEFFICIENT_BROADCAST_MAX_ROWS = 5_000_000
 
@@ -84,9 +87,11 @@ def fit_text_classifier(
     # Term counts are the expensive part (tokens, n-grams); they are checkpointed
     # once to the shared folder, keeping their partitioning by document key.
     tf = FT.term_frequencies(docs, key, "terms").checkpoint(eager=True)
+    log.debug("term counts of %d documents checkpointed", n_docs)
     vocab = FT.fit_vocabulary(tf, vectorizer.min_df, vectorizer.max_features)
     vocab = FT.fit_idf(vocab, n_docs).checkpoint(eager=True)
     n_features = vocab.count()
+    log.debug("vocabulary of %d terms checkpointed", n_features)
     weights = FT.tfidf(tf, vocab, key, vectorizer.sublinear, vocabulary_bound=vectorizer.max_features)
     vectors = FT.sparse_vectors(weights, key)
     empty_i = F.array().cast("array<int>")
