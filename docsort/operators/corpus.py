@@ -15,6 +15,21 @@ from docsort.operators.profile import top_labels
 DIMENSION_MAX_ROWS = 2_000_000
 
 
+def to_examples(df: DataFrame, text: str, label: str) -> DataFrame:
+    """Projects a corpus to (text, label), keeping ``row_id`` when present."""
+    keep = ["row_id"] if "row_id" in df.columns else []
+    return df.select(*keep, F.col(text).alias("text"), F.col(label).alias("label"))
+
+
+def seed_examples(spark, by_label: dict[str, list[str]]) -> DataFrame:
+    """Flattens hand-written examples (label -> texts) into (row_id, text, label) rows,
+    numbered in label order, then list order."""
+    from docsort.sources.tables import literal_frame
+
+    rows = [(text, label) for label in sorted(by_label) for text in by_label[label]]
+    return literal_frame(spark, [(i + 1, t, lab) for i, (t, lab) in enumerate(rows)], "row_id bigint, text string, label string")
+
+
 def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drops rows with a null in any of ``subset`` (all columns by default)."""
     return df.na.drop(how="any", subset=list(subset) if subset else None)

@@ -224,3 +224,9 @@ def apply_label_ids(df: DataFrame, classes: DataFrame, label: str = "label") ->
             F.col("label_id")
         ),
     )
+
+
+def decode_label_ids(df: DataFrame, classes: DataFrame, label_id: str = "label_id", out: str = "label") -> DataFrame:
+    """Adds ``out``: the label of each id of a fitted (label, label_id) table."""
+    names = classes.select(F.col("label_id").alias(label_id), F.col("label").alias(out))
+    return df.join(F.broadcast(names), label_id, "left")
