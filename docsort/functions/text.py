@@ -130,6 +130,9 @@ def truncate_to_second(c) -> Column:
     return F.date_trunc("second", _col(c)).cast("timestamp_ntz")
 
 
-def day_number(ts) -> Column:
-    """Days since 1970 of a timestamp: a coarse key that grows with time, for ranking by time."""
-    return F.unix_date(F.to_date(_col(ts)))
+def minute_number(ts) -> Column:
+    """Minutes since 1970 of a zone-free timestamp: a coarse key that grows with time,
+    for ranking by time (computed from its date and clock fields, so no time zone or
+    daylight-saving shift can make it go backwards)."""
+    t = _col(ts)
+    return F.unix_date(F.to_date(t)).cast("long") * 1440 + F.hour(t) * 60 + F.minute(t)

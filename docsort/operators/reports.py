@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsort.functions.text import (
-    day_number,
+    minute_number,
     format_created_at,
     keywords_from_json,
     snippet,
@@ -51,7 +51,7 @@ def register_users(users: DataFrame, signups: DataFrame) -> tuple[DataFrame, Dat
     )
     last_id = users.agg(F.max("id")).first()[0] or 0
     accepted = flagged.where(F.col("reason").isNull()).drop("reason")
-    new = assign_ids(accepted, last_id, [F.col("submitted_at"), F.col("signup_id")], [day_number("submitted_at")])
+    new = assign_ids(accepted, last_id, [F.col("submitted_at"), F.col("signup_id")], [minute_number("submitted_at")])
     new = new.select("signup_id", "id", "name", "email", truncate_to_second("submitted_at").alias("created_at"))
     rejected = flagged.where(F.col("reason").isNotNull()).select("signup_id", "name", "email", "submitted_at", "reason")
     return new, rejected
@@ -101,7 +101,7 @@ def report_history(reports: DataFrame) -> DataFrame:
         reports,
         ["user_id"],
         [F.desc("created_at"), F.desc("id")],
-        [-day_number("created_at")],
+        [-minute_number("created_at")],
         "position",
     )
     return ranked.select(

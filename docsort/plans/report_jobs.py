@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsort.functions.text import day_number
+from docsort.functions.text import minute_number
 from docsort.operators import reports
 from docsort.operators.sampling import assign_ids
 from docsort.session import new_output_dir
@@ -45,7 +45,7 @@ def assign_report_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     last_id = read_table(spark, tables_dir, "reports").agg(F.max("id")).first()[0] or 0
     pastes = read_table(spark, tables_dir, "pastes")
     first_arrival = pastes.groupBy("paste_id").agg(F.min("received_at").alias("received_at"))
-    ids = assign_ids(first_arrival, last_id, [F.col("received_at"), F.col("paste_id")], [day_number("received_at")])
+    ids = assign_ids(first_arrival, last_id, [F.col("received_at"), F.col("paste_id")], [minute_number("received_at")])
     folder = new_output_dir(spark, "report_ids")
     ids.select("paste_id", "id").write.parquet(f"{folder}/ids")
     stored = spark.read.parquet(f"{folder}/ids")
