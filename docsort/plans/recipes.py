@@ -144,6 +144,10 @@ def split_recipe_rows(rows: DataFrame, r: Recipe) -> DataFrame:
         rows = sampling.downsample(rows, r.cap[1], [r.cap[0]], seed=SEED)
     if r.balance_to is not None:
         rows = sampling.balance_classes(rows, list(r.labels), r.balance_to, seed=SEED)
+    if r.cap is not None or r.balance_to is not None:
+        # The split counts labels and then ranks rows: checkpointing the sampled rows
+        # keeps both from recomputing the sampling.
+        rows = rows.checkpoint(eager=True)
     return sampling.stratified_split(rows, seed=SEED)
 
 
@@ -151,8 +155,8 @@ def run_recipe(
     spark: SparkSession, tables_dir: str, r: Recipe, output_dir: str | None = None, newton_iterations: int = NEWTON_ITERATIONS
 ) -> RecipeResult:
     """Runs one preset. Fits on train rows only and reports on test rows."""
-    rows = recipe_corpus(spark, tables_dir, r)
     checkpoint_root(spark)
+    rows = recipe_corpus(spark, tables_dir, r)
     # Checkpointed: the split is read by several jobs, which then plan a plain scan.
     split = split_recipe_rows(rows, r).checkpoint(eager=True)
     stops = tuple(small_list(read_table(spark, tables_dir, "stop_words"), "word")) if r.stop_words else ()
@@ -169,9 +173,11 @@ def run_recipe(
     if output_dir is None:
         output_dir = new_output_dir(spark, r.name)
     save_model(model, f"{output_dir}/model")
+    log.info("%s: model saved %.1f s", r.name, time.perf_counter() - started)
     predictions.select("row_id", "label", "prediction", "confidence").write.mode("errorifexists").parquet(
         f"{output_dir}/test_predictions"
     )
+    log.info("%s: test rows scored %.1f s", r.name, time.perf_counter() - started)
     metrics.accuracy(spark.read.parquet(f"{output_dir}/test_predictions")).write.mode("errorifexists").parquet(
         f"{output_dir}/accuracy"
     )
@@ -184,6 +190,7 @@ def run_recipe(
         F.when(F.col("label").isNotNull(), F.col("label") == F.col("prediction")).alias("correct"),
     )
     probe_pred.write.mode("errorifexists").parquet(f"{output_dir}/probes")
+    log.info("%s: probes scored %.1f s", r.name, time.perf_counter() - started)
     metrics.whole_percent(spark.read.parquet(f"{output_dir}/probes")).write.mode("errorifexists").parquet(
         f"{output_dir}/probe_score"
     )
