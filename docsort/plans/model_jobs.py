@@ -389,6 +389,8 @@ hits AS (
 SELECT l.row_id, l.label, coalesce(h.cat, 'General Medicine') AS prediction FROM labelled l LEFT JOIN hits h USING (row_id)
 """
 
+KEYWORD_PREDICTIONS_SQL = _KEYWORD_PREDICTIONS_SQL
+
 ACCURACY_SQL = f"""
 WITH p AS ({_KEYWORD_PREDICTIONS_SQL})
 SELECT count_if(label = prediction)::BIGINT AS correct, count(*)::BIGINT AS total,

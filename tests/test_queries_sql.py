@@ -28,6 +28,7 @@ CASES = [
     (corpus_jobs.clean_transcripts, corpus_jobs.CLEAN_TEXT_SQL),
     (model_jobs.class_weights, model_jobs.CLASS_WEIGHTS_SQL),
     (model_jobs.encode_labels, model_jobs.ENCODE_LABELS_SQL),
+    (model_jobs.keyword_predictions, model_jobs.KEYWORD_PREDICTIONS_SQL),
     (model_jobs.accuracy, model_jobs.ACCURACY_SQL),
     (model_jobs.class_report, model_jobs.CLASS_REPORT_SQL),
     (model_jobs.report_averages, model_jobs.REPORT_AVERAGES_SQL),
