@@ -1,6 +1,6 @@
 """Language identification by compression.
 
-A text is compressed with a raw-content dictionary for each language; the language whose dictionary leaves the fewest
+A lower-cased text is compressed with a raw-content dictionary for each language; the language whose dictionary leaves the fewest
 bytes is the one it is written in. A narrow margin between the two smallest marks the answer as uncertain.
 """
 
@@ -17,7 +17,11 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 DICTIONARY_BYTES = 48_000
 #: Texts are compressed in blocks, so that a long text keeps leaning on the dictionary and not on itself.
 BLOCK_BYTES = 4_096
-LEVEL = 1
+#: The fast strategies overlook most short matches with a dictionary; this one finds them at little cost.
+PARAMETERS = zstandard.ZstdCompressionParameters(
+    window_log=17, chain_log=16, hash_log=16, search_log=3, min_match=4, target_length=32,
+    strategy=zstandard.STRATEGY_LAZY, write_content_size=False, write_dict_id=False,
+)
 NARROW_MARGIN = 0.01
 UNKNOWN = "und"
 
@@ -48,7 +52,7 @@ def learn_dictionaries(
     for row in rows.distinct().orderBy("at").limit(4 * max_rows).collect():
         if len(per_language[row.lang]) < share:
             per_language[row.lang].append(row.piece)
-    return {k: "\n".join(pieces).encode()[-DICTIONARY_BYTES:] for k, pieces in per_language.items() if pieces}
+    return {k: "\n".join(pieces).lower().encode()[-DICTIONARY_BYTES:] for k, pieces in per_language.items() if pieces}
 
 
 def identify(documents: DataFrame, dictionaries: dict[str, bytes], key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -62,9 +66,7 @@ def identify(documents: DataFrame, dictionaries: dict[str, bytes], key: str = "d
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letter = regex.compile(r"\p{L}").search
         packers = [
-            zstandard.ZstdCompressor(
-                dict_data=_prepared(dictionaries[name]), write_content_size=False, write_dict_id=False
-            ).compress
+            zstandard.ZstdCompressor(dict_data=_prepared(dictionaries[name]), compression_params=PARAMETERS).compress
             for name in names
         ]
         for batch in batches:
@@ -73,7 +75,7 @@ def identify(documents: DataFrame, dictionaries: dict[str, bytes], key: str = "d
                 if not names or not value or not letter(value):
                     best.append(UNKNOWN), scores.append(0.0), certain.append(False)
                     continue
-                data = value.encode()
+                data = value.lower().encode()
                 blocks = [data[at : at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
                 sizes = np.array([sum(len(pack(block)) for block in blocks) for pack in packers], float)
                 order = np.argsort(sizes, kind="stable")
@@ -95,7 +97,7 @@ def identify(documents: DataFrame, dictionaries: dict[str, bytes], key: str = "d
 
 def _prepared(content: bytes) -> zstandard.ZstdCompressionDict:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=LEVEL)
+    dictionary.precompute_compress(compression_params=PARAMETERS)
     return dictionary
 
 
