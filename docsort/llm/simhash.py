@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from docsort.llm.components import connected_components
+from docsort.llm.frames import free_names
 from docsort.session import checkpoint_root
 
 BITS = 64
@@ -113,3 +114,21 @@ def near_duplicate_groups(
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     classes = rooted.join(smallest, "root").select("fp", "component_id")
     return prints.join(classes, "fp").select(F.col("key").alias(key), "fp", "component_id")
+
+
+def keep_representatives(
+    documents: DataFrame, max_distance: int, words: int, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns: the one with the least key.
+
+    Rows without key come last. Rows that share the least key are told apart by a hash of the whole row, and of
+    rows that are equal in every column one stays.
+    """
+    mark, copies = free_names(documents, "row_mark", "row_copies")
+    marked = documents.withColumn(mark, F.struct(F.col(key).isNull(), F.col(key), F.xxhash64(*documents.columns)))
+    rows = marked.select(F.col(mark).alias("row"), F.col(text).alias("text"))
+    groups = near_duplicate_groups(rows, max_distance, words, "row", "text")
+    kept = groups.where(F.col("row") == F.col("component_id")).groupBy(F.col("row").alias("kept"))
+    kept = marked.join(kept.agg(F.count("*").alias(copies)).checkpoint(), F.col(mark) == F.col("kept"))
+    once, often = kept.where(F.col(copies) == 1), kept.where(F.col(copies) > 1).dropDuplicates([mark])
+    return once.union(often).select(*documents.columns)
