@@ -18,10 +18,10 @@ DICTIONARY_BYTES = 48_000
 #: Texts are compressed in blocks, so that a long text keeps leaning on the dictionary and not on itself.
 BLOCK_BYTES = 4_096
 #: The fast strategies overlook most short matches with a dictionary; this one finds them at little cost.
-PARAMETERS = zstandard.ZstdCompressionParameters(
-    window_log=17, chain_log=16, hash_log=16, search_log=3, min_match=4, target_length=32,
-    strategy=zstandard.STRATEGY_LAZY, write_content_size=False, write_dict_id=False,
-)
+PARAMETERS = {
+    "window_log": 17, "chain_log": 16, "hash_log": 16, "search_log": 3, "min_match": 4, "target_length": 32,
+    "strategy": zstandard.STRATEGY_LAZY, "write_content_size": False, "write_dict_id": False,
+}
 NARROW_MARGIN = 0.01
 UNKNOWN = "und"
 
@@ -65,10 +65,7 @@ def identify(documents: DataFrame, dictionaries: dict[str, bytes], key: str = "d
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letter = regex.compile(r"\p{L}").search
-        packers = [
-            zstandard.ZstdCompressor(dict_data=_prepared(dictionaries[name]), compression_params=PARAMETERS).compress
-            for name in names
-        ]
+        packers = [_compressor(dictionaries[name]).compress for name in names]
         for batch in batches:
             best, scores, certain = [], [], []
             for value in batch.column(1).to_pylist():
@@ -95,10 +92,11 @@ def identify(documents: DataFrame, dictionaries: dict[str, bytes], key: str = "d
     return documents.select(key, text).mapInArrow(compress, schema).withColumnRenamed("key", key)
 
 
-def _prepared(content: bytes) -> zstandard.ZstdCompressionDict:
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    parameters = zstandard.ZstdCompressionParameters(**PARAMETERS)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=PARAMETERS)
-    return dictionary
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 def held_out(key: str) -> Column:

@@ -206,7 +206,7 @@ def redact(text: str, spans: list[Span]) -> str:
 def redact_texts(documents: DataFrame, tagger: CharTagger, text: str = "text", length: str | None = "n_chars") -> DataFrame:
     """The same rows with personal data redacted; null texts stay null, and the column of lengths, if any, is brought up to date."""
     base, spans = free_names(documents, "base_spans", "all_spans")
-    found = find_spans(documents, tagger, text, spans, base)
+    found, names = find_spans(documents, tagger, text, spans, base), documents.columns
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,7 +216,7 @@ def redact_texts(documents: DataFrame, tagger: CharTagger, text: str = "text", l
             ]
             columns = dict(zip(batch.schema.names, batch.columns, strict=True))
             columns[text] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays([columns[name] for name in documents.columns], documents.columns)
+            yield pa.RecordBatch.from_arrays([columns[name] for name in names], names)
 
     redacted = found.drop(base).mapInArrow(rewrite, documents.schema)
     if length and length in documents.columns:
