@@ -68,11 +68,21 @@ def _windows(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
         ),
         lambda pair: pair["word"] != "",
     )
-    words = rows.select(*keys, pairs.alias("pairs"))
-    places = F.sequence(F.lit(1), F.size("pairs") - WINDOW + 1)
-    placed = words.where(F.size("pairs") >= WINDOW).select(*keys, "pairs", F.explode(places).alias("place"))
-    placed = placed.select(*keys, "place", F.slice("pairs", F.col("place"), WINDOW).alias("pairs"))
-    return placed.select(*keys, "place", F.col("pairs.word").alias("words"), F.col("pairs.value").alias("values"))
+    # windows are cut before they become rows, else every row would carry the whole text
+    cut = let(
+        pairs,
+        lambda pairs: F.when(
+            F.size(pairs) >= WINDOW,
+            F.transform(
+                F.sequence(F.lit(1), F.size(pairs) - WINDOW + 1),
+                lambda place: F.struct(place.alias("place"), F.slice(pairs, place, WINDOW).alias("pairs")),
+            ),
+        ),
+    )
+    # a plain explode would first filter by the size of its array, and so compute it twice
+    placed = rows.select(*keys, F.explode_outer(cut).alias("window")).where("window IS NOT NULL")
+    words, values = F.col("window.pairs.word").alias("words"), F.col("window.pairs.value").alias("values")
+    return placed.select(*keys, F.col("window.place").alias("place"), words, values)
 
 
 def _is_slot(word: Column) -> Column:
@@ -97,7 +107,7 @@ def find_leaks(
     words = F.filter(F.split(_plain(_marked(F.col(text))), SPACE), lambda word: word != "")
     hashes = documents.select(*_text_key(text), words.alias("words")).select("key1", "key2", _window_hashes(F.col("words")).alias("h"))
     wanted = items.select(F.col("words")).distinct().select(_window_hashes(F.col("words"))[0].alias("h")).distinct()
-    found = hashes.select("key1", "key2", F.explode("h").alias("h")).join(
+    found = hashes.select("key1", "key2", F.explode_outer("h").alias("h")).join(
         bounded_broadcast(wanted, BROADCAST_ROWS), "h", "left_semi"
     )
     found = found.select("key1", "key2").distinct().checkpoint()
