@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from docsort.llm.frames import merge_ranges, text_bytes
 from docsort.llm.suffix_sort import Scratch, sort_suffixes
+from docsort.session import checkpoint_root
 
 GRAM = 40
 _TABLE = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
@@ -166,6 +167,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     Returns a row for each row: its key, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``. Strings never cross texts and are judged on
     the input, so all copies go. Null texts are empty; rows that repeat count as copies. ``length`` is at most 255.
     """
+    checkpoint_root(documents.sparkSession)
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = documents.select(F.col(key).alias("key"), F.xxhash64(whole).alias("key1"), F.xxhash64(F.lit(1), whole).alias("key2"), whole.alias("text"))
     cut = _cut(rows, length)
@@ -175,6 +177,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     wanted = wanted.agg(F.collect_set(F.struct("shard", "start", "end")).alias("found"))
     taken = _take(rows.join(wanted, ["key1", "key2"]), length)
     hashed = taken.select("*", F.xxhash64("bytes").alias("hash1"), F.xxhash64(F.lit(1), "bytes").alias("hash2"))
+    hashed = hashed.checkpoint()  # a small part of the text, read twice below
     distinct = hashed.groupBy("shard", "hash1", "hash2").agg(
         F.first("bytes").alias("bytes"), (F.min(_place()) != F.max(_place())).alias("often")
     )
