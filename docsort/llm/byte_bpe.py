@@ -63,7 +63,8 @@ class RankMap:
         """Folds the merges over one word, given as an array of bytes: the pair of least rank first."""
         nothing = F.lit(65536)
 
-        def step(tokens: Column, _: Column) -> Column:
+        def step(state: Column, _: Column) -> Column:
+            tokens = state["tokens"]
             # another left token's cell gives a negative number or one above every rank
             ranks = F.zip_with(
                 F.slice(tokens, 1, F.size(tokens) - 1),
@@ -72,26 +73,34 @@ class RankMap:
                     (1 << 62) - 1
                 ),
             )
-            merged = let(
+
+            def merged(ranks: Column, least: Column) -> Column:
+                at = F.array_position(ranks, least).cast("int")
+                return let(
+                    at,
+                    lambda at: F.concat(
+                        F.slice(tokens, 1, at - 1), F.array(least.cast("int")), F.slice(tokens, at + 2, F.size(tokens))
+                    ),
+                )
+
+            after = let(
                 ranks,
                 lambda ranks: let(
                     F.array_min(ranks),
-                    lambda least: F.when(least >= nothing, tokens).otherwise(
-                        let(
-                            F.array_position(ranks, least).cast("int"),
-                            lambda at: F.concat(
-                                F.slice(tokens, 1, at - 1),
-                                F.array(least.cast("int")),
-                                F.slice(tokens, at + 2, F.size(tokens)),
-                            ),
-                        )
+                    lambda least: F.when(least >= nothing, _state(tokens, F.lit(False))).otherwise(
+                        _state(merged(ranks, least), F.lit(True))
                     ),
                 ),
             )
-            return F.when(F.size(tokens) < 2, tokens).otherwise(merged)
+            return F.when(state["merges"] & (F.size(tokens) > 1), after).otherwise(state)
+
+        singles = _state(F.transform(word, lambda byte: self.bytes[byte]), F.lit(True))
+        steps = F.sequence(F.lit(1), F.greatest(F.size(word) - 1, F.lit(1)))
+        return F.aggregate(steps, singles, step, lambda state: state["tokens"])
+
 
-        singles = F.transform(word, lambda byte: self.bytes[byte])
-        return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(word) - 1, F.lit(1))), singles, step)
+def _state(tokens: Column, merges: Column) -> Column:
+    return F.struct(tokens.alias("tokens"), merges.alias("merges"))
 
 
 def _literal(values, kind: str) -> Column:
