@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import json
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -119,12 +118,16 @@ class _Numbers(dict):
         return self.setdefault(word, len(self))
 
 
-def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(
+    documents: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids", decoded: str | None = None
+) -> DataFrame:
     """Adds the token ids of each text, as little-endian unsigned 32-bit integers in one binary value.
 
-    All other columns stay; ``ids`` must be a new name. A null or empty text has no ids, equal texts have equal ids.
+    With ``decoded``, a column of that name holds the bytes that the ids decode to. All other columns stay; both names must be new.
+    A null or empty text has no ids, equal texts have equal ids.
     """
     codes, words = free_names(documents, "word_codes", "new_words")
+    added = [ids, decoded] if decoded else [ids]
     nested, rank_map = T.ArrayType(T.ArrayType(T.IntegerType())), RankMap(ranks)
 
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,6 +156,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", id
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table: list[bytes] = []
+        pieces = token_pieces(ranks) if decoded else []
         for batch in batches:
             merged = batch.column(words).flatten()
             flat = merged.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
@@ -162,9 +166,10 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", id
                 b"".join(map(table.__getitem__, np.frombuffer(coded, "<i4").tolist()))
                 for coded in batch.column(codes).to_pylist()
             ]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-2], pa.array(out, pa.binary())], [*batch.schema.names[:-2], ids]
-            )
+            columns = [*batch.columns[:-2], pa.array(out, pa.binary())]
+            if decoded:
+                columns.append(pa.array([decode(value, pieces) for value in out], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-2], *added])
 
     numbered = T.StructType([*documents.schema.fields, T.StructField(codes, T.BinaryType()), T.StructField(words, nested)])
     merged = documents.mapInArrow(number_words, numbered).withColumn(
@@ -173,30 +178,19 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", id
             words, lambda word: F.when(word[0] < 0, F.transform(word, lambda x: -1 - x)).otherwise(rank_map.merge(word))
         ),
     )
-    return merged.mapInArrow(look_up, T.StructType([*documents.schema.fields, T.StructField(ids, T.BinaryType())]))
+    return merged.mapInArrow(
+        look_up, T.StructType([*documents.schema.fields, *(T.StructField(name, T.BinaryType()) for name in added)])
+    )
 
 
-def digests(encoded: DataFrame, ranks: dict[bytes, int], key: str, ids: str = "ids") -> DataFrame:
-    """Decodes the ids of each row and returns the key, ``n_tokens`` and the SHA-256 of the ids and of the decoded bytes."""
+def token_pieces(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each token id."""
+    pieces = [b""] * (max(ranks.values()) + 1)
+    for piece, rank in ranks.items():
+        pieces[rank] = piece
+    return pieces
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = [b""] * (max(ranks.values()) + 1)
-        for piece, rank in ranks.items():
-            pieces[rank] = piece
-        for batch in batches:
-            counts, hashes, texts = [], [], []
-            for value in batch.column(1).to_pylist():
-                tokens = np.frombuffer(value, "<u4")
-                counts.append(len(tokens))
-                hashes.append(sha256(value).hexdigest())
-                texts.append(sha256(b"".join(map(pieces.__getitem__, tokens.tolist()))).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(hashes, pa.string()), pa.array(texts, pa.string())],
-                [key, "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
 
-    schema = T.StructType(
-        [encoded.schema[key], T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()),
-         T.StructField("decoded_sha256", T.StringType())]
-    )
-    return encoded.select(key, ids).mapInArrow(decode, schema)
+def decode(ids: bytes, pieces: list[bytes]) -> bytes:
+    """Concatenates the pieces of the ids."""
+    return b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))

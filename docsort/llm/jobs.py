@@ -104,7 +104,13 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of each document's ids and of the text decoded from them."""
     documents, ranks = read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer_ranks()
-    return byte_bpe.digests(byte_bpe.encode(documents, ranks), ranks, "doc_id")
+    encoded = byte_bpe.encode(documents, ranks, ids="ids", decoded="decoded")
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def _quality_scores(documents: DataFrame, tables_dir: str) -> DataFrame:

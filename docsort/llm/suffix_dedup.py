@@ -22,6 +22,7 @@ from docsort.session import checkpoint_root
 GRAM = 40
 _TABLE = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 _PIECE = 1 << 20
+SORTED_BYTES = 2 << 20
 _RANGES = "array<struct<start:long,end:long>>"
 _RANGE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -135,26 +136,34 @@ def repeated_ranges(parts: list[bytes], length: int) -> list[tuple[np.ndarray, n
 
 
 def _sort_shards(stretched: DataFrame, length: int) -> DataFrame:
-    """``shard, hash1, hash2, ranges`` for each distinct stretch, all those of a task in one suffix array."""
+    """``shard, hash1, hash2, ranges`` for each distinct stretch, from rows sorted by shard.
 
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, parts = [], []
-        for batch in batches:
-            kept.append(batch.select(["shard", "hash1", "hash2", "often"]))
-            parts += batch.column("bytes").to_pylist()
-        if not parts:
-            return
-        rows = pa.Table.from_batches(kept)
-        found = repeated_ranges(parts, length)
-        whole = rows.column("often").to_pylist()
+    Small shards share a suffix array of some megabytes; a larger shard has one of its own.
+    """
+
+    def found(rows: list[tuple]) -> pa.RecordBatch:
+        parts = [row[4] for row in rows]
         ranges = [
-            [{"start": 0, "end": len(part)}] if often else [{"start": int(a), "end": int(b)} for a, b in zip(*pair, strict=True)]
-            for part, often, pair in zip(parts, whole, found, strict=True)
+            [{"start": 0, "end": len(part)}] if row[3] else [{"start": int(a), "end": int(b)} for a, b in zip(*pair, strict=True)]
+            for row, part, pair in zip(rows, parts, repeated_ranges(parts, length), strict=True)
         ]
-        table = rows.drop(["often"]).append_column("ranges", pa.array(ranges, _RANGE))
-        yield from table.combine_chunks().to_batches()
+        keys = [pa.array([row[i] for row in rows], pa.int64()) for i in range(3)]
+        return pa.RecordBatch.from_arrays([*keys, pa.array(ranges, _RANGE)], ["shard", "hash1", "hash2", "ranges"])
 
-    return stretched.mapInArrow(sort, f"shard long, hash1 long, hash2 long, ranges {_RANGES}")
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for batch in batches:
+            for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if size > SORTED_BYTES and row[0] != rows[-1][0]:
+                    yield found(rows)
+                    rows, size = [], 0
+                rows.append(row)
+                size += len(row[4])
+        if rows:
+            yield found(rows)
+
+    ordered = stretched.select("shard", "hash1", "hash2", "often", "bytes").sortWithinPartitions("shard")
+    return ordered.mapInArrow(sort, f"shard long, hash1 long, hash2 long, ranges {_RANGES}")
 
 
 def _place() -> Column:
