@@ -130,20 +130,31 @@ def test_tagger_gradient_is_right():
         weights[at] += 1e-3
 
 
-def test_personal_data_keeps_base_spans_and_adds_looser_ones(spark):
-    n = np.random.default_rng(3).integers(100, 999, (600, 4))
-    lines = [f"mail a{a}.b@mail{b}.example.com or +1 ({a}) {b}-0{c} from 10.0.{d % 256}.7 today" for a, b, c, d in n]
-    tagger = personal_data.train_tagger([(line, personal_data.base_spans(line)) for line in lines], epochs=8)
+def test_base_spans_and_redaction():
     text = "x 300.1.1.1 y 4539 1488 0343 6467 z +1 (551) 555-0826"
     kinds = [(personal_data.KINDS[kind], text[a:b]) for a, kind, b in personal_data.base_spans(text)]
     assert kinds == [("card", "4539 1488 0343 6467"), ("phone", "+1 (551) 555-0826")]
-    rows = [*ODD[:5], (60, text), (61, "mail us or 1 551 555 0826 from here today")]
-    found = {row.doc_id: row for row in personal_data.find_spans(frame(spark, rows), tagger).collect()}
-    assert set(found[60].base) <= set(found[60].spans) and not found[1].spans and not found[3].spans
-    assert [(s.start, s.end) for s in found[61].spans] == [(11, 25)]
     assert personal_data.redact("call 1 551 555 0826 now", [(5, 3, 19)]) == "call [phone] now"
 
 
+def test_tagger_finds_phone_numbers_in_looser_writing(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").where(F.col("text").rlike("[0-9@]"))
+    tagger = personal_data.learn(docs.where(~jobs.held_out()))
+    texts = [row.text for row in docs.where(jobs.held_out()).select("text").distinct().collect()]
+    for loosen in (lambda v: v[1:], lambda v: re.sub(r"[^0-9]+", " ", v[1:]), lambda v: re.sub(r"[^0-9]+", ".", v[1:])):
+        found = total = 0
+        for text in texts:
+            for start, end in [(a, b) for a, kind, b in personal_data.base_spans(text) if kind == 3]:
+                phone = loosen(text[start:end])
+                changed = text[:start] + phone + text[end:]
+                added = personal_data.added_spans([changed], [personal_data.base_spans(changed)], tagger)[0]
+                found += any(a <= start + 3 and b == start + len(phone) for a, _, b in added)
+                total += 1
+        assert found > 0.8 * total > 10
+    rows = {row.doc_id: row for row in personal_data.find_spans(frame(spark, [*ODD[:4], (60, "+1 (551) 555-0826")]), tagger).collect()}
+    assert rows[60].spans == rows[60].base and len(rows[60].base) == 1 and not rows[2].spans and not rows[3].spans
+
+
 def test_url_rules_and_segmentation(spark):
     urls = ["http://A.Example.com/en/1?x", "http://www.example.com/en/2", "ftp://b.net/es/", "http://cheapbets.org/a", None, "no scheme", "http://example.com"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
