@@ -65,13 +65,13 @@ def stratified_split(spark: SparkSession, d: str) -> DataFrame:
     """Top-8-label transcripts split 80/20 with exact per-label quotas."""
     t = read_table(spark, d, "transcripts")
     rows = recipes.top8_corpus(t, F.col("transcription")).where(F.col("text").isNotNull())
-    return sampling.stratified_split(rows.select("row_id", "label"), seed=SEED)
+    return sampling.stratified_split(rows.select("row_id", "label"), seed=SEED).select("row_id", "label", "split")
 
 
 def downsample(spark: SparkSession, d: str) -> DataFrame:
     """Three-class transcripts with Surgery capped at 400 rows."""
     rows = labelled_transcripts(spark, d, THREE_LABELS).select("row_id", "label")
-    return sampling.downsample(rows, 400, ["Surgery"], seed=SEED)
+    return sampling.downsample(rows, 400, ["Surgery"], seed=SEED).select(*rows.columns)
 
 
 def oversample(spark: SparkSession, d: str) -> DataFrame:

@@ -36,7 +36,9 @@ def encode_fixed_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _embedding_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    emb = read_table(spark, tables_dir, "embeddings").where(F.col("label").isNotNull())
+    # a null label or vector, or a vector with a null in it, cannot be learned from
+    usable = F.col("label").isNotNull() & F.col("embedding").isNotNull() & ~F.exists("embedding", lambda v: v.isNull())
+    emb = read_table(spark, tables_dir, "embeddings").where(usable)
     rows = emb.select("vec_id", "embedding", F.col("label").cast("string").alias("label_key"), "label")
     split = sampling.stratified_split(rows, label="label_key", key="vec_id", seed=SEED)
     # Labels are encoded 0..K-1 in ascending order; the label table has one row per label.
