@@ -69,9 +69,9 @@ def encode_fixed_length(df: DataFrame, text: str, vocab: dict[str, int], n: int
     return with_ids.withColumn("attention_mask", mask)
 
 
-def fit_softmax_head(train: DataFrame, features: str = "embedding", label: str = "label_id", max_iter: int = 100):
+def fit_softmax_head(train: DataFrame, features: str = "embedding", label: str = "label_id", max_iter: int = 10_000):
     """A K-class linear softmax classifier minimising mean cross-entropy (no penalty),
-    fitted by MLlib's distributed L-BFGS."""
+    fitted by MLlib's distributed L-BFGS until the loss settles."""
     data = train.select(array_to_vector(F.col(features)).alias("features"), F.col(label).cast("double").alias("label"))
     lr = LogisticRegression(family="multinomial", regParam=0.0, maxIter=max_iter, tol=1e-6, standardization=False)
     return lr.fit(data)

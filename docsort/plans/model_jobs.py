@@ -7,6 +7,7 @@ under a new folder below the session's work folder (see ``docsort.session``).
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,8 +23,10 @@ from docsort.operators.textmodel import (
     VectorizerSettings,
     decision_scores,
     fit_text_classifier,
+    load_model,
     predict,
     predicted_label,
+    save_model,
     softmax_confidence,
 )
 from docsort.plans import recipes
@@ -203,8 +206,29 @@ def fit_svm(spark: SparkSession, d: str) -> DataFrame:
     return coefs.unionByName(intercepts)
 
 
+def category_model_path(spark: SparkSession, d: str) -> str:
+    """Where the saved category model lies that the scoring jobs load.
+
+    The setting ``docsort.category.model`` names it. Where that is unset, the first job of a session trains
+    the model on the tables folder and saves it, and later jobs on that folder load it.
+    """
+    given = spark.conf.get("docsort.category.model", None)
+    own = f"docsort.category.model.{hashlib.sha256(d.rstrip('/').encode()).hexdigest()[:16]}"
+    path = given or spark.conf.get(own, None)
+    if path is None:
+        path = new_output_dir(spark, "category_model")
+        save_model(train_category_model(spark, d), path)
+        spark.conf.set(own, path)
+    return path
+
+
 def category_model(spark: SparkSession, d: str) -> TextModel:
-    """The classifier used to score pasted texts, uploads and stored reports.
+    """The saved classifier that scores pasted texts, uploads and stored reports."""
+    return load_model(spark, category_model_path(spark, d))
+
+
+def train_category_model(spark: SparkSession, d: str) -> TextModel:
+    """Trains the classifier of the scoring jobs.
 
     Fitted on transcripts whose stripped label is one of the categories: the
     combined sample name, description and transcription of rows longer than 50
@@ -220,9 +244,7 @@ def category_model(spark: SparkSession, d: str) -> TextModel:
     ).where(F.col("label").isin(labels))
     rows = corpus.drop_short(rows, "text", 50)
     vec = VectorizerSettings(1, 2, 2, 100_000, True, tuple(_stops(spark, d)))
-    return fit_text_classifier(
-        rows, vec, SvmSettings(C=1.0, max_iter=50, tol=recipes.RECIPE_TOLERANCE, max_cg=recipes.RECIPE_CG_STEPS)
-    )
+    return fit_text_classifier(rows, vec, SvmSettings(C=1.0, max_iter=5000, tol=recipes.RECIPE_TOLERANCE))
 
 
 def _run_recipe(name: str):
@@ -308,19 +330,45 @@ def reclassify_reports(spark: SparkSession, d: str) -> DataFrame:
     return matched.select("id", "user_id", "category", "confidence", "keywords", changed.alias("changed"))
 
 
-def classify_pastes_batch(spark: SparkSession, d: str) -> DataFrame:
-    """Classifies every distinct pasted text and appends the admitted ones to a report log."""
-    model = category_model(spark, d)
-    last_id = read_table(spark, d, "reports").agg(F.max("id")).first()[0] or 0
-    rows, rejected = classified_pastes(model, _distinct_pastes(spark, d), read_table(spark, d, "categories"), last_id)
+def log_pastes(spark: SparkSession, model: TextModel, pastes: DataFrame, categories: DataFrame, log_path: str) -> tuple[DataFrame, DataFrame]:
+    """Classifies distinct pasted texts and appends the admitted ones to a report log, with ids above its saved mark.
+
+    Returns the new rows as written beside the log, and the rejected pastes.
+    """
+    last_id = report_log.read_high_water_mark(spark, log_path) or 0
+    rows, rejected = classified_pastes(model, pastes, categories, last_id)
     folder = new_output_dir(spark, "pasted_reports")
-    rows.write.parquet(f"{folder}/new_reports")
-    stored = spark.read.parquet(f"{folder}/new_reports")
-    rejected.write.parquet(f"{folder}/rejected")
-    report_log.append_reports(spark, stored.drop("paste_id"), f"{folder}/log", last_id)
+    rows.write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    report_log.append_reports(spark, stored.drop("paste_id"), log_path, last_id)
+    return stored, rejected
+
+
+def classify_pastes_batch(spark: SparkSession, d: str) -> DataFrame:
+    """Classifies every distinct pasted text and appends the admitted ones to the report log."""
+    log_path = new_output_dir(spark, "report_log")
+    report_log.start_log(spark, read_table(spark, d, "reports"), log_path)
+    stored, rejected = log_pastes(spark, category_model(spark, d), _distinct_pastes(spark, d), read_table(spark, d, "categories"), log_path)
+    rejected.write.parquet(f"{log_path}/rejected")
     return stored
 
 
+def classify_report_texts(spark: SparkSession, d: str) -> DataFrame:
+    """Per user, how many stored reports the saved model scores and how many of them change category.
+
+    Each run's counts are kept with the path of the model that made them, so that runs compare.
+    """
+    path = category_model_path(spark, d)
+    reports = read_table(spark, d, "reports").where(F.col("extracted_text").isNotNull())
+    base = reports.select("id", "user_id", F.col("category").alias("stored"), "extracted_text")
+    scored = predict(load_model(spark, path), base, "id", "extracted_text", out="new")
+    changed = F.when(F.col("new").eqNullSafe(F.col("stored")), 0).otherwise(1)
+    counts = scored.groupBy("user_id").agg(F.count(F.lit(1)).alias("reports"), F.sum(changed).cast("bigint").alias("changed"))
+    folder = new_output_dir(spark, "category_changes")
+    counts.withColumn("model", F.lit(path)).write.parquet(folder)
+    return spark.read.parquet(folder).drop("model")
+
+
 # ---------------------------------------------------------------- evaluation with keyword predictions
 
 

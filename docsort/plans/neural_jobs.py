@@ -48,10 +48,10 @@ def _embedding_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split.join(F.broadcast(ids), "label")
 
 
-def _fit_head(spark: SparkSession, tables_dir: str, epochs: int = len(EPOCHS)):
+def _fit_head(spark: SparkSession, tables_dir: str):
     split = _embedding_split(spark, tables_dir).persist()
     train = split.where(F.col("split") == "train")
-    model = neural.fit_softmax_head(train, "embedding", "label_id", max_iter=ITERATIONS_PER_EPOCH * epochs)
+    model = neural.fit_softmax_head(train, "embedding", "label_id")
     return split, model
 
 

@@ -74,13 +74,8 @@ PRESETS: dict[str, Recipe] = {
     ]
 }
 
-# Newton iterations used by the jobs; each class stops once its gradient norm is below
-# RECIPE_TOLERANCE times its starting norm, the stopping rule of LIBLINEAR's primal
-# Newton solver. Each Newton step runs at most RECIPE_CG_STEPS conjugate-gradient
-# passes (a truncated Newton step; the line search keeps the method convergent).
-NEWTON_ITERATIONS = 50
-RECIPE_TOLERANCE = 1e-2
-RECIPE_CG_STEPS = 50
+# Each class stops once its gradient norm is below this share of its starting norm.
+RECIPE_TOLERANCE = 1e-4
 
 
 @dataclass
@@ -152,7 +147,7 @@ def split_recipe_rows(rows: DataFrame, r: Recipe) -> DataFrame:
 
 
 def run_recipe(
-    spark: SparkSession, tables_dir: str, r: Recipe, output_dir: str | None = None, newton_iterations: int = NEWTON_ITERATIONS
+    spark: SparkSession, tables_dir: str, r: Recipe, output_dir: str | None = None
 ) -> RecipeResult:
     """Runs one preset. Fits on train rows only and reports on test rows."""
     checkpoint_root(spark)
@@ -161,7 +156,7 @@ def run_recipe(
     split = split_recipe_rows(rows, r).checkpoint(eager=True)
     stops = tuple(small_list(read_table(spark, tables_dir, "stop_words"), "word")) if r.stop_words else ()
     vec = VectorizerSettings(1, r.hi, r.min_df, r.max_features, True, stops)
-    svm = SvmSettings(C=float(r.C), max_iter=min(r.max_iter, newton_iterations), tol=RECIPE_TOLERANCE, max_cg=RECIPE_CG_STEPS)
+    svm = SvmSettings(C=float(r.C), max_iter=r.max_iter, tol=RECIPE_TOLERANCE)
     started = time.perf_counter()
     split.count()
     log.info("%s: corpus and split %.1f s", r.name, time.perf_counter() - started)

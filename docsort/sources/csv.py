@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,60 +25,71 @@ def _nullify(c: str, markers: Sequence[str]):
     return F.when((v == "") | v.isin(list(markers)), F.lit(None)).otherwise(v)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files of a folder (or the one file), grouped by their column names. Only first lines are read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(spark.read.format("binaryFile").load(path).inputFiles()):
+        target = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        stream = target.getFileSystem(conf).open(target)
+        try:
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+        if line is not None:  # an empty file has no rows
+            names = next(csv.reader([line.removeprefix("\ufeff")]), [])
+            groups.setdefault(tuple(names), []).append(file)
+    return groups
+
+
 def read_corpus_csv(
     spark: SparkSession, path: str, schema: T.StructType, na_values: Sequence[str] = CSV_NA_VALUES
 ) -> tuple[DataFrame, DataFrame]:
     """Reads headered, quoted CSV with an explicit schema; returns (rows, quarantine).
 
-    Quoted fields keep commas, doubled quotes and newlines; values are kept byte
-    for byte (no trimming) except that empty fields and missing-value markers
-    become null. Columns are matched by header name, so files may carry extra
-    columns. A record whose non-string fields do not parse goes to the
-    quarantine with its raw text instead of the result.
+    Quoted fields keep commas, doubled quotes and newlines; string values are kept
+    byte for byte (no trimming) except that empty fields and missing-value markers
+    become null. Columns are found by name in each file's own header, so files may
+    carry extra columns and any order. A record goes to the quarantine, with its
+    raw text, if a field of another type is missing or does not parse.
     """
-    raw_schema = T.StructType(
-        [T.StructField(f.name, T.StringType(), True) for f in schema.fields]
-        + [T.StructField("_corrupt_record", T.StringType(), True)]
-    )
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "\u0000never\u0000")
-        .option("emptyValue", "")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .schema(raw_schema)
-        .csv(path)
-    )
-    cleaned = raw.select(
-        *[_nullify(f.name, na_values).alias(f.name) for f in schema.fields],
-        F.col("_corrupt_record"),
-        F.col("_metadata.file_path").alias("_file"),
-    )
-    typed_cols = []
-    ok = F.col("_corrupt_record").isNull()
-    for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            typed_cols.append(c.alias(f.name))
-        else:
-            parsed = c.try_cast(f.dataType)
-            ok = ok & (c.isNull() | parsed.isNotNull())
-            typed_cols.append(parsed.alias(f.name))
-    staged = cleaned.withColumn("_ok", ok)
-    rows = staged.where("_ok").select(*typed_cols)
-    bad = staged.where(~F.col("_ok")).select(
-        "_file",
-        F.coalesce(
-            F.col("_corrupt_record"), F.to_json(F.struct(*[F.col(f.name) for f in schema.fields]))
-        ).alias("raw_record"),
-    )
-    return rows, bad
+    wanted = {f.name: f for f in schema.fields}
+    typed = [f.name for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    good, bad = [], []
+    for names, files in _files_by_header(spark, path).items():
+        missing = [name for name in wanted if name not in names]
+        if missing:
+            raise ValueError(f"{files[0]} has no column {', '.join(missing)}")
+        fields = [
+            wanted[name] if name in wanted and names.index(name) == i else T.StructField(f"_column{i}", T.StringType())
+            for i, name in enumerate(names)
+        ]
+        raw = (
+            spark.read.option("header", True)
+            .option("multiLine", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", "\u0000never\u0000")
+            .option("emptyValue", "")
+            .option("columnNameOfCorruptRecord", "_corrupt_record")
+            .schema(T.StructType([*fields, T.StructField("_corrupt_record", T.StringType())]))
+            .csv(files)
+        )
+        parsed = F.col("_corrupt_record").isNull()
+        for name in typed:
+            parsed = parsed & F.col(name).isNotNull()
+        good.append(raw.where(parsed).select(*[F.col(n) if n in typed else _nullify(n, na_values).alias(n) for n in wanted]))
+        # Spark keeps no text of a record whose typed field is empty without quotes; it is written out again
+        again = F.to_csv(F.struct(*[F.col(f.name) for f in fields]), {"escape": '"'})
+        bad.append(
+            raw.where(~parsed).select(F.col("_metadata.file_path").alias("_file"), F.coalesce("_corrupt_record", again).alias("raw_record"))
+        )
+    if not good:
+        return spark.createDataFrame([], schema), spark.createDataFrame([], "_file string, raw_record string")
+    return reduce(DataFrame.unionByName, good), reduce(DataFrame.unionByName, bad)
 
 
 def write_corpus_csv(df: DataFrame, path: str) -> None:
