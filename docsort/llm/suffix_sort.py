@@ -15,6 +15,8 @@ from types import TracebackType
 import numpy as np
 
 BLOCK = 1 << 18
+#: The recursion ends at texts of this many characters, which are sorted directly.
+SHORT = 1 << 20
 
 
 class Scratch:
@@ -46,17 +48,42 @@ def _next_change(text: np.ndarray) -> np.ndarray:
 
 
 def _shared(text: np.ndarray, left: np.ndarray, right: np.ndarray, most: np.ndarray) -> np.ndarray:
-    """How many characters two suffixes share, up to a limit for each pair."""
-    shared, active = np.zeros(len(left), np.int64), np.flatnonzero(most > 0)
-    while len(active):
-        at = shared[active]
-        same = text[left[active] + at] == text[right[active] + at]
-        active = active[same]
-        shared[active] += 1
-        active = active[shared[active] < most[active]]
+    """How many characters two suffixes share, up to a limit for each pair.
+
+    As many characters as fit into one number are compared at a time, and the last few one by one.
+    """
+    dense = np.cumsum(np.bincount(text) > 0)  # numbers only the characters that occur, so that more fit
+    bits, width, packed = int(dense[-1]).bit_length(), 1, dense[text]
+    while width * 2 * bits < 64:
+        packed = packed[:-width] | packed[width:] << (width * bits) if len(packed) > width else packed[:0]
+        width *= 2
+    shared = np.zeros(len(left), np.int64)
+    for step, values in ((width, packed), (1, text)):
+        active = np.flatnonzero(shared + step <= most)
+        while len(active):
+            at = shared[active]
+            active = active[values[left[active] + at] == values[right[active] + at]]
+            shared[active] += step
+            active = active[shared[active] + step <= most[active]]
     return shared
 
 
+def _sort_directly(text: np.ndarray) -> np.ndarray:
+    """The suffixes of a short text in order, by ranks of prefixes that double in length."""
+    size, width = len(text), 1
+    ranks = np.unique(text, return_inverse=True)[1].astype(np.int64)
+    while True:
+        order = np.argsort(ranks, kind="stable")
+        ordered = ranks[order]
+        new = np.r_[0, ordered[1:] != ordered[:-1]]
+        ranks[order] = np.cumsum(new)
+        if new.sum() == size - 1:
+            return order
+        following = np.zeros(size, np.int64)
+        following[:-width] = ranks[width:] + 1
+        ranks, width = ranks * (size + 1) + following, width * 2
+
+
 class _Queue:
     """Pops seeds and induced suffixes in order, and pushes the one before each if it is wanted."""
 
@@ -158,7 +185,8 @@ def sort_suffixes(text: np.ndarray, scratch: Scratch, cap: int = 0) -> tuple[np.
     names = np.zeros(size, np.int64)
     names[ordered] = np.cumsum(np.r_[0, ~alike])
     if alike.any():
-        ordered = minima[sort_suffixes(names[minima], scratch)[0]]
+        inner = names[minima]
+        ordered = minima[_sort_directly(inner) if len(inner) <= SHORT else sort_suffixes(inner, scratch)[0]]
     if not cap:
         return np.r_[size - 1, both_ways(ordered).slots[::-1]], None
     limits = np.minimum(cap, size - np.maximum(ordered[:-1], ordered[1:]))

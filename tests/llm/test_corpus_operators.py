@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from docsort.llm import byte_bpe, decontaminate, jobs, language_id, personal_data, quality_model, quality_rules, simhash
-from docsort.llm import suffix_dedup, url_filter, warc
+from docsort.llm import suffix_dedup, suffix_sort, url_filter, warc
 from docsort.llm.char_tagger import CharTagger
 from docsort.llm.suffix_sort import Scratch, sort_suffixes
 
@@ -30,7 +30,9 @@ def key(row):
     return tuple((value is None, value if value is not None else 0) for value in row)
 
 
-def test_suffixes_match_plain_sorting():
+@pytest.mark.parametrize("short", [1, 1 << 20])
+def test_suffixes_match_plain_sorting(monkeypatch, short):
+    monkeypatch.setattr(suffix_sort, "SHORT", short)
     random = np.random.default_rng(0)
     for n in range(150):
         text = np.r_[np.tile(random.integers(1, 4, random.integers(1, 40)), 1 + n % 3), 0]
