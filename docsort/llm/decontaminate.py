@@ -2,7 +2,7 @@
 
 Numbers, the units after them and names become typed placeholders, so a question asked again with other values
 has the same template. Template windows of documents and benchmark items meet in a hash join, and the values behind
-the placeholders must then correspond one to one along the match. All of it is DataFrame expressions.
+the placeholders must then be the item's own or correspond one to one along the match. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ BROADCAST_ROWS = 200_000
 
 NUMBER, UNIT, NAME = "\ue000", "\ue001", "\ue002"
 SPACE = r"[ \t-\r]+"
+#: Punctuation that belongs to the sentence; signs such as minus and percent belong to the value.
+_MARK = r"[\p{P}&&[^-*/%#&@\\]]"
 UNITS = (
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometers g kg mg "
     "lb lbs oz gram grams kilogram kilograms pound pounds ounce ounces ton tons l ml liter liters litre litres gallon "
@@ -41,6 +43,11 @@ def _plain(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, rf"[^\p{{L}}\p{{M}}{NUMBER}-{NAME} \t-\r]+", ""))
 
 
+def _trimmed(text: Column) -> Column:
+    """Lower-cased words without the punctuation around them."""
+    return F.lower(F.regexp_replace(text, rf"(?<![^ \t-\r]){_MARK}+|(?<!{_MARK}){_MARK}++(?![^ \t-\r])", ""))
+
+
 def _window_hashes(words: Column) -> Column:
     """A hash for each window of eight words, from pairs, pairs of pairs and pairs of those."""
 
@@ -64,7 +71,7 @@ def _windows(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
         F.zip_with(
             F.split(_marked(whole), SPACE),
             F.split(whole, SPACE),
-            lambda marked, word: F.struct(_plain(marked).alias("word"), F.lower(word).alias("value")),
+            lambda marked, word: F.struct(_plain(marked).alias("word"), _trimmed(word).alias("value")),
         ),
         lambda pair: pair["word"] != "",
     )
@@ -95,8 +102,8 @@ def find_leaks(
     """Returns ``key1, key2, item_id, n_windows`` for each distinct text that holds an item or a variant of it.
 
     ``key1, key2`` are hashes of the text, as ``text_keys`` gives them for rows. An item counts as leaked if six windows
-    (thirteen words in a row), or all windows of a shorter item, match at one alignment with values that
-    correspond one to one. Null texts, and texts or items under eight words, match nothing. Items with equal ids count as one.
+    (thirteen words in a row), or all windows of a shorter item, match at one alignment. Windows with the item's own values
+    always count, those with other values only if all values of the alignment correspond one to one. Null texts, and texts or items under eight words, match nothing. Items with equal ids count as one.
     """
     checkpoint_root(documents.sparkSession)
     items = _windows(benchmark.select(F.col(item).alias("item_id"), F.col(item_text).alias("t")), ["item_id"], "t")
@@ -124,13 +131,18 @@ def find_leaks(
         ),
         lambda pair: pair.isNotNull(),
     )
-    aligned = matches.groupBy("key1", "key2", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.countDistinct("item_place").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots")
+    matches = matches.select("key1", "key2", "item_id", "item_place", (F.col("place") - F.col("item_place")).alias("shift"), slots.alias("slots"))
+    verbatim = F.forall("slots", lambda pair: pair["item_values"] == pair["values"])
+    aligned = matches.groupBy("key1", "key2", "item_id", "shift").agg(
+        F.size(F.collect_set("item_place")).alias("n_all"),
+        F.size(F.collect_set(F.when(verbatim, F.col("item_place")))).alias("n_verbatim"),
+        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
     )
     one_to_one = (F.size(F.array_distinct("slots.item_values")) == F.size("slots")) & (
         F.size(F.array_distinct("slots.values")) == F.size("slots")
     )
-    leaked = aligned.where(one_to_one).join(needed, "item_id").where("n_windows >= needed")
+    counted = aligned.withColumn("n_windows", F.when(one_to_one, F.col("n_all")).otherwise(F.col("n_verbatim")).cast("long"))
+    leaked = counted.join(needed, "item_id").where("n_windows >= needed")
     return leaked.groupBy("key1", "key2", "item_id").agg(F.max("n_windows").alias("n_windows"))
 
 

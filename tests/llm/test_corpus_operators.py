@@ -118,6 +118,14 @@ def test_templates_catch_other_values_but_not_other_questions(spark):
     assert decontaminate.leaks_by_document(docs, bench.limit(0)).count() == 0
 
 
+def test_verbatim_passages_leak_whatever_the_other_values_are(spark):
+    start = "A farmer keeps 12 hens, and every morning she walks down to the barn to collect the eggs and sells them "
+    item = start + "at the market, where another farmer with 12, or so the people say, brown hens has a stall of his own"
+    docs = frame(spark, [(1, item.replace("with 12,", "with 13,")), (2, item.replace("12, or", "12 or")), (3, "No hens at all")])
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted(row.doc_id for row in decontaminate.leaks_by_document(docs, bench).collect()) == [1, 2]
+
+
 def test_tagger_gradient_is_right():
     tagger, random = CharTagger.create(5, 3), np.random.default_rng(0)
     tagger.weights = {name: value.astype(float) for name, value in tagger.weights.items()}
