@@ -96,6 +96,22 @@ def _is_slot(word: Column) -> Column:
     return word.rlike(f"[{NUMBER}-{NAME}]")
 
 
+def _item_windows(items: DataFrame) -> DataFrame:
+    """The windows of items ``item_id, t`` with enough plain words, as ``item_id, item_place, item_values, words``.
+
+    A first word is also read as it would be within a sentence and after a number, where it can be a name or a unit.
+    """
+    before = F.explode(F.array(F.lit(""), F.lit("a "), F.lit("1 "))).alias("before")
+    read = items.select("item_id", before, F.regexp_replace("t", rf"^{SPACE}", "").alias("t"))
+    read = _windows(read.select("item_id", "before", F.concat("before", "t").alias("t")), ["item_id", "before"], "t")
+    read = read.where("before = '' OR place = 2").withColumn("place", F.when(F.col("before") == "", F.col("place")).otherwise(1))
+    n_plain = F.size(F.filter("words", lambda word: ~_is_slot(word)))
+    read = read.groupBy("item_id", F.col("place").alias("item_place"), F.col("values").alias("item_values")).agg(
+        F.max(n_plain).alias("n_plain"), F.collect_set("words").alias("readings")
+    )
+    return read.where(F.col("n_plain") >= LEAST_PLAIN).select("item_id", "item_place", "item_values", F.explode("readings").alias("words"))
+
+
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
@@ -106,9 +122,8 @@ def find_leaks(
     always count, those with other values only if all values of the alignment correspond one to one. Null texts, and texts or items under eight words, match nothing. Items with equal ids count as one.
     """
     checkpoint_root(documents.sparkSession)
-    items = _windows(benchmark.select(F.col(item).alias("item_id"), F.col(item_text).alias("t")), ["item_id"], "t")
-    items = items.where(F.size(F.filter("words", lambda word: ~_is_slot(word))) >= LEAST_PLAIN).distinct()
-    items = items.withColumnsRenamed({"place": "item_place", "values": "item_values"}).checkpoint()
+    benchmark = benchmark.select(F.col(item).alias("item_id"), F.col(item_text).alias("t"))
+    items = _item_windows(benchmark).checkpoint()
     needed = items.groupBy("item_id").agg(F.least(F.countDistinct("item_place"), F.lit(LEAST_WINDOWS)).alias("needed"))
 
     words = F.filter(F.split(_plain(_marked(F.col(text))), SPACE), lambda word: word != "")

@@ -126,6 +126,15 @@ def test_verbatim_passages_leak_whatever_the_other_values_are(spark):
     assert sorted(row.doc_id for row in decontaminate.leaks_by_document(docs, bench).collect()) == [1, 2]
 
 
+def test_short_items_leak_in_the_middle_of_a_sentence(spark):
+    item = "What is the boiling point of water at sea level?"
+    texts = ["and then we asked the class " + item, "He said: " + item, "In lesson 7 " + item, item, "Then the boiling point of water at sea level"]
+    bench = spark.createDataFrame([(1, item), (2, "Hours after they had left the old house")], "item_id long, text string")
+    docs = frame(spark, list(enumerate([*texts, "It was 5 Hours after they had left the old house"])))
+    found = decontaminate.leaks_by_document(docs, bench).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(0, 1), (1, 1), (2, 1), (3, 1), (5, 2)]
+
+
 def test_tagger_gradient_is_right():
     tagger, random = CharTagger.create(5, 3), np.random.default_rng(0)
     tagger.weights = {name: value.astype(float) for name, value in tagger.weights.items()}
