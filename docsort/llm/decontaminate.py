@@ -2,7 +2,7 @@
 
 Numbers, the units after them and names become typed placeholders, so a question asked again with other values
 has the same template. Template windows of documents and benchmark items meet in a hash join, and the values behind
-the placeholders must then be the item's own or correspond one to one along the match. All of it is DataFrame expressions.
+the placeholders must then be the item's own or correspond one to one along the match. Items too short or too plain for that are looked up word by word. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -18,10 +18,17 @@ WINDOW = 8
 LEAST_PLAIN = 4
 #: Thirteen words in a row, or the whole item if it is shorter.
 LEAST_WINDOWS = 6
+#: In scripts without spaces each character is a word; 26 in a row say about as much as thirteen words.
+LEAST_CHARACTER_WINDOWS = 19
 BROADCAST_ROWS = 200_000
 
 NUMBER, UNIT, NAME = "\ue000", "\ue001", "\ue002"
 SPACE = r"[ \t-\r]+"
+#: Thai to Burmese, Khmer, kana and Han; the outer range settles most characters at once.
+_UNSPACED = (
+    r"[\x{e00}-\x{3ffff}&&[\x{e00}-\x{eff}\x{1000}-\x{109f}\x{1780}-\x{17ff}\x{3040}-\x{30ff}"
+    r"\x{3400}-\x{4dbf}\x{4e00}-\x{9fff}\x{f900}-\x{faff}\x{20000}-\x{3ffff}]]"
+)
 #: Punctuation that belongs to the sentence; signs such as minus and percent belong to the value.
 _MARK = r"[\p{P}&&[^-*/%#&@\\]]"
 UNITS = (
@@ -32,6 +39,11 @@ UNITS = (
 )
 
 
+def _spaced(text: Column) -> Column:
+    """The text with blanks around each character of scripts that do not separate words."""
+    return F.regexp_replace(text, rf"({_UNSPACED}\p{{M}}*)", " $1 ")
+
+
 def _marked(text: Column) -> Column:
     """The text with placeholders; white space stays as it is, so words keep their places."""
     text = F.regexp_replace(text, r"\p{N}+(?:[.,:/]\p{N}+)*", NUMBER)
@@ -66,7 +78,7 @@ def _text_key(text: str) -> list[Column]:
 
 def _windows(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
     """A row for each window: its place, template words and the value behind each of them."""
-    whole = F.coalesce(F.col(text), F.lit(""))
+    whole = _spaced(F.coalesce(F.col(text), F.lit("")))
     pairs = F.filter(
         F.zip_with(
             F.split(_marked(whole), SPACE),
@@ -112,6 +124,37 @@ def _item_windows(items: DataFrame) -> DataFrame:
     return read.where(F.col("n_plain") >= LEAST_PLAIN).select("item_id", "item_place", "item_values", F.explode("readings").alias("words"))
 
 
+def _find_whole(documents: DataFrame, items: DataFrame, text: str) -> DataFrame | None:
+    """``key1, key2, item_id`` of each text that holds all words of an item in a row, or nothing if no item has words."""
+
+    def exact(text: str) -> Column:
+        return F.filter(F.split(_trimmed(_spaced(F.col(text))), SPACE), lambda word: word != "")
+
+    def phrase(words: Column | str) -> Column:
+        return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+    # the first words of an item find the texts, in which all its words are then sought
+    items = items.select("item_id", exact("t").alias("words")).where(F.size("words") > 0)
+    items = items.select("item_id", phrase("words").alias("phrase"), F.slice("words", 1, WINDOW).alias("start"))
+    items = items.select("item_id", "phrase", F.size("start").alias("n"), F.xxhash64(F.size("start"), "start").alias("h")).checkpoint()
+    lengths = sorted(row.n for row in items.select("n").distinct().collect())
+    if not lengths:
+        return None
+
+    def hashes(words: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)))
+        each = F.transform(places, lambda at: F.array(*[F.xxhash64(F.lit(n), F.slice(words, at, n)) for n in lengths]))
+        return F.array_distinct(F.flatten(each))
+
+    rows = documents.where(F.col(text).isNotNull())
+    starts = rows.select(*_text_key(text), F.explode_outer(let(exact(text), hashes)).alias("h"))
+    found = starts.join(bounded_broadcast(items, BROADCAST_ROWS), "h").select("key1", "key2", "item_id", "phrase").distinct().checkpoint()
+    keys = bounded_broadcast(found.select("key1", "key2").distinct(), BROADCAST_ROWS)
+    suspects = rows.select(*_text_key(text), F.col(text).alias("t")).join(keys, ["key1", "key2"], "left_semi")
+    suspects = suspects.dropDuplicates(["key1", "key2"]).select("key1", "key2", phrase(exact("t")).alias("t"))
+    return suspects.join(found, ["key1", "key2"]).where(F.contains("t", "phrase")).select("key1", "key2", "item_id").distinct()
+
+
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
@@ -119,14 +162,18 @@ def find_leaks(
 
     ``key1, key2`` are hashes of the text, as ``text_keys`` gives them for rows. An item counts as leaked if six windows
     (thirteen words in a row), or all windows of a shorter item, match at one alignment. Windows with the item's own values
-    always count, those with other values only if all values of the alignment correspond one to one. Null texts, and texts or items under eight words, match nothing. Items with equal ids count as one.
+    always count, those with other values only if all values of the alignment correspond one to one. Items without a window of enough plain words, such as those under eight words, leak where all their words stand in a row,
+    and have one window. Null texts and items without words match nothing. Items with equal ids count as one.
     """
     checkpoint_root(documents.sparkSession)
     benchmark = benchmark.select(F.col(item).alias("item_id"), F.col(item_text).alias("t"))
     items = _item_windows(benchmark).checkpoint()
-    needed = items.groupBy("item_id").agg(F.least(F.countDistinct("item_place"), F.lit(LEAST_WINDOWS)).alias("needed"))
+    characters = F.size(F.filter("words", lambda word: word.rlike(f"^{_UNSPACED}")))
+    least = F.when(F.avg(characters) > WINDOW / 2, LEAST_CHARACTER_WINDOWS).otherwise(LEAST_WINDOWS)
+    needed = items.groupBy("item_id").agg(F.least(F.countDistinct("item_place"), least).alias("needed"))
+    whole = _find_whole(documents, benchmark.join(items.select("item_id").distinct(), "item_id", "left_anti"), text)
 
-    words = F.filter(F.split(_plain(_marked(F.col(text))), SPACE), lambda word: word != "")
+    words = F.filter(F.split(_plain(_marked(_spaced(F.col(text)))), SPACE), lambda word: word != "")
     hashes = documents.select(*_text_key(text), words.alias("words")).select("key1", "key2", _window_hashes(F.col("words")).alias("h"))
     wanted = items.select(F.col("words")).distinct().select(_window_hashes(F.col("words"))[0].alias("h")).distinct()
     found = hashes.select("key1", "key2", F.explode_outer("h").alias("h")).join(
@@ -158,7 +205,8 @@ def find_leaks(
     )
     counted = aligned.withColumn("n_windows", F.when(one_to_one, F.col("n_all")).otherwise(F.col("n_verbatim")).cast("long"))
     leaked = counted.join(needed, "item_id").where("n_windows >= needed")
-    return leaked.groupBy("key1", "key2", "item_id").agg(F.max("n_windows").alias("n_windows"))
+    leaked = leaked.groupBy("key1", "key2", "item_id").agg(F.max("n_windows").alias("n_windows"))
+    return leaked if whole is None else leaked.union(whole.withColumn("n_windows", F.lit(1).cast("long")))
 
 
 def leaks_by_document(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -135,6 +135,18 @@ def test_short_items_leak_in_the_middle_of_a_sentence(spark):
     assert sorted((row.doc_id, row.item_id) for row in found) == [(0, 1), (1, 1), (2, 1), (3, 1), (5, 2)]
 
 
+def test_items_without_a_usable_window_leak_as_a_whole(spark):
+    chinese = "一个农夫养了十二只母鸡，每天早上她都走到谷仓去收集鸡蛋，然后在市场上把它们卖掉。"
+    items = ["Name the largest planet.", "3 + 4 = ?", "1 2 3 5 8 13 21 34 55 89", chinese, "最高的山？", "?", None]
+    texts = [
+        "so, name the largest planet!", "we know 3 + 4 = 7", "Go on: 1 2 3 5 8 13 21 34 55 89, and so on", "他说：" + chinese[:30] + "完",
+        "世界上最高的山在哪里", "name the largest planets; 3 - 4 = 7; 1 2 3 5 8 13 21 34 55 90; " + chinese[:15], None,
+    ]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.leaks_by_document(frame(spark, list(enumerate(texts))), bench).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(i, i) for i in range(5)]
+
+
 def test_tagger_gradient_is_right():
     tagger, random = CharTagger.create(5, 3), np.random.default_rng(0)
     tagger.weights = {name: value.astype(float) for name, value in tagger.weights.items()}
