@@ -3,7 +3,8 @@
 A suffix array of a whole corpus fits no machine, so the text is cut into shards by content: each string of the sought length
 belongs to the shard of its least k-gram hash, so equal strings always meet. Only stretches whose least hash occurs at
 two places or more can hold a repeat and go to a shard, each distinct stretch once. There, external induced sorting
-orders all suffixes, and neighbours that share enough bytes are repeats.
+orders all suffixes, and neighbours that share enough bytes are repeats. A phrase that very many texts share makes a shard that is
+too large for one task; its strings are dealt out again, by a hash of the whole string.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ GRAM = 40
 _TABLE = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 _PIECE = 1 << 20
 SORTED_BYTES = 2 << 20
+#: A sort takes many times the bytes of its shard in memory, so larger shards are not sorted.
+LARGE_BYTES = 4 << 20
 _RANGES = "array<struct<start:long,end:long>>"
 _RANGE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -166,6 +169,18 @@ def _sort_shards(stretched: DataFrame, length: int) -> DataFrame:
     return ordered.mapInArrow(sort, f"shard long, hash1 long, hash2 long, ranges {_RANGES}")
 
 
+def _match_strings(stretched: DataFrame, length: int) -> DataFrame:
+    """What ``_sort_shards`` returns, for shards of any size: equal strings meet by their hashes."""
+    string = F.expr(f"substring(bytes, at + 1, {length})")
+    each = stretched.select("*", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("at"))
+    each = each.select("shard", "hash1", "hash2", "often", "at", F.xxhash64(string).alias("s1"), F.xxhash64(F.lit(1), string).alias("s2"))
+    repeated = each.groupBy("s1", "s2").count().where("count > 1").select("s1", "s2")
+    found = each.where("NOT often").join(repeated, ["s1", "s2"], "left_semi").groupBy("shard", "hash1", "hash2")
+    ranges = F.transform(F.collect_list("at"), lambda at: F.struct(at.cast("long").alias("start"), (at + length).cast("long").alias("end")))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.octet_length("bytes").cast("long").alias("end")))
+    return found.agg(ranges.alias("ranges")).union(stretched.where("often").select("shard", "hash1", "hash2", whole.alias("ranges")))
+
+
 def _place() -> Column:
     return F.xxhash64("key1", "key2", "start")
 
@@ -190,7 +205,14 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     distinct = hashed.groupBy("shard", "hash1", "hash2").agg(
         F.first("bytes").alias("bytes"), (F.min(_place()) != F.max(_place())).alias("often")
     )
-    ranges = _sort_shards(distinct.repartition("shard"), length).where(F.size("ranges") > 0)
+    sizes = hashed.groupBy("shard").agg(F.sum(F.octet_length("bytes")).alias("size"))  # copies too, which spares a shuffle
+    large = sizes.where(F.col("size") > LARGE_BYTES).select("shard").checkpoint()
+    if large.isEmpty():
+        ranges = _sort_shards(distinct.repartition("shard"), length)
+    else:
+        ranges = _sort_shards(distinct.join(large, "shard", "left_anti").repartition("shard"), length)
+        ranges = ranges.union(_match_strings(distinct.join(large, "shard", "left_semi"), length))
+    ranges = ranges.where(F.size("ranges") > 0)
     places = hashed.select("key1", "key2", "shard", "start", "hash1", "hash2").distinct().join(ranges, ["shard", "hash1", "hash2"])
     moved = F.transform("ranges", lambda r: F.struct((r["start"] + F.col("start")).alias("start"), (r["end"] + F.col("start")).alias("end")))
     marks = places.groupBy("key1", "key2").agg(F.flatten(F.collect_list(moved)).alias("ranges"))

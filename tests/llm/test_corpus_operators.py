@@ -61,6 +61,30 @@ def test_repeats_match_brute_force(spark):
     assert sorted(map(tuple, got), key=key) == sorted(want, key=key)
 
 
+def test_no_sort_holds_a_shard_above_the_bound(spark, monkeypatch):
+    random, length, sizes = np.random.default_rng(2), 60, []
+    filler = ["".join(random.choice(list("abcdefgh "), 70)) for _ in range(60)]
+    phrases = [f"this phrase stands in every text, {i:06d}" for i in range(3000)]
+    # the phrase with the least hash draws all strings around it into one shard
+    phrase = min(phrases, key=lambda text: suffix_dedup._gram_hashes(np.frombuffer(text.encode(), np.uint8), 40)[0])
+    rows = [(i, filler[i] + phrase + filler[-1 - i // 2]) for i in range(40)] + [(50, "x" * 90), (51, filler[3][5:] + phrase + "!")]
+    seen = Counter(t[i : i + length] for _, t in rows for i in range(len(t) - length + 1))
+    want = {}
+    for doc, text in rows:
+        covered = {j for i in range(len(text) - length + 1) if seen[text[i : i + length]] > 1 for j in range(i, i + length)}
+        want[doc] = sha256("".join(c for j, c in enumerate(text) if j not in covered).encode()).hexdigest()
+    sort = suffix_dedup._sort_shards
+
+    def watched(stretched, length):
+        sizes.extend(row[0] for row in stretched.groupBy("shard").agg(F.sum(F.octet_length("bytes"))).select("sum(octet_length(bytes))").collect())
+        return sort(stretched, length)
+
+    monkeypatch.setattr(suffix_dedup, "_sort_shards", watched)
+    monkeypatch.setattr(suffix_dedup, "LARGE_BYTES", 500, raising=False)
+    got = {row.doc_id: row.kept_sha256 for row in suffix_dedup.remove_repeats(frame(spark, rows), length=length).collect()}
+    assert got == want and max(sizes) <= 500
+
+
 def test_bpe_equals_the_tiktoken_library_and_decodes(spark):
     ranks = jobs.tokenizer_ranks()
     library = tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
