@@ -29,8 +29,12 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(46)).astype(np.int32)
 
 
-def features(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the byte n-grams and words of some text, and the byte at which each begins."""
+def features(flat: np.ndarray, seams: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the byte n-grams and words of some text, and the byte at which each begins.
+
+    Several texts can follow each other; ``seams`` are the bytes at which one begins right after another. No feature crosses them.
+    """
+    seams = np.empty(0, np.int64) if seams is None else seams[(seams > 0) & (seams < len(flat))]
     codes = _TABLE[flat]
     found, places = [], []
     for size in GRAMS:
@@ -38,9 +42,15 @@ def features(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             hashes = codes[: len(flat) - size + 1] * _POWERS[size + 8]
             for i in range(1, size):
                 hashes = hashes + codes[i : len(flat) - size + 1 + i] * _POWERS[i]
-            found.append(_buckets(hashes)), places.append(np.arange(len(hashes)))
+            within = np.ones(len(flat), bool)
+            for i in range(1, size):
+                within[np.maximum(seams - i, 0)] &= seams < i
+            kept = np.flatnonzero(within[: len(hashes)])
+            found.append(_buckets(hashes[kept])), places.append(kept)
     inside = ~_SPACE[flat]
-    starts = np.flatnonzero(inside & np.r_[True, ~inside[:-1]]) if len(flat) else np.empty(0, np.int64)
+    first = np.r_[True, ~inside[:-1]][: len(flat)]
+    first[seams] = True
+    starts = np.flatnonzero(inside & first)
     if len(starts):
         word = np.cumsum(np.bincount(starts, minlength=len(flat))) - 1
         depth = np.minimum(np.arange(len(flat)) - starts[np.maximum(word, 0)], 63)
@@ -131,7 +141,7 @@ def score(documents: DataFrame, model: QualityModel, text: str = "text", name: s
             while row < len(batch):  # several texts at once, or one long text alone
                 last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _PIECE, "right")) - 1)
                 cuts = offsets[row : last + 1] - offsets[row]
-                buckets, places = features(flat[offsets[row] : offsets[last]])
+                buckets, places = features(flat[offsets[row] : offsets[last]], cuts[1:-1])
                 owner = np.searchsorted(cuts, places, "right") - 1
                 totals[row:last] = np.bincount(owner, model.weights[buckets], last - row)[: last - row]
                 counts[row:last] = np.bincount(owner, minlength=last - row)[: last - row]

@@ -239,6 +239,17 @@ def test_held_out_accuracy(spark, data_dir):
     assert scored.agg(F.avg(((F.col("score") >= 0.7).cast("int") == F.col("quality")).cast("int"))).first()[0] > 0.93
 
 
+def test_score_does_not_depend_on_other_rows(spark):
+    texts = ["good", "bad words", "a", "", "b", " left", "right ", "é", "xy", None, "good words here", "zz top"]
+    random = np.random.default_rng(3)
+    model = quality_model.QualityModel(random.normal(0, 3, quality_model.BUCKETS).astype(np.float32), 0.1)
+    for rows in (list(enumerate(texts)), list(enumerate(texts))[::-1]):
+        for row in quality_model.score(frame(spark, rows).coalesce(1), model).collect():
+            found, _ = quality_model.features(np.frombuffer((row.text or "").encode(), np.uint8))
+            logit = model.weights[found].sum(dtype=float) / max(1, len(found)) + model.bias
+            assert row.score == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
 def test_odd_and_empty_tables(spark):
     docs, none = frame(spark, ODD, extra=True), frame(spark, [])
     assert {r.lang_pred for r in language_id.identify(docs, {}).collect()} == {"und"}
