@@ -35,7 +35,9 @@ def learn_dictionaries(
     language or text teach nothing. More than ``max_languages`` languages raise an error.
     """
     labelled = documents.where(F.col(lang).isNotNull() & (F.length(text) > 0))
-    counts = {r[0]: r[1] for r in labelled.groupBy(lang).count().limit(max_languages + 1).collect()}
+    # copies are picked together, so only distinct texts count
+    distinct = labelled.groupBy(lang).agg(F.approx_count_distinct(text))
+    counts = {r[0]: r[1] for r in distinct.limit(max_languages + 1).collect()}
     if len(counts) > max_languages:
         raise ValueError(f"more than {max_languages} languages")
     if not counts:

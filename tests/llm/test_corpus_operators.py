@@ -250,6 +250,12 @@ def test_score_does_not_depend_on_other_rows(spark):
             assert row.score == pytest.approx(1 / (1 + np.exp(-logit)))
 
 
+def test_languages_of_many_copies_are_learned(spark):
+    rows = [(lang, f"{lang} text number {i}") for lang in ("aa", "bb", "cc") for i in range(3) for _ in range(300)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert set(language_id.learn_dictionaries(docs, max_rows=6)) == {"aa", "bb", "cc"}
+
+
 def test_odd_and_empty_tables(spark):
     docs, none = frame(spark, ODD, extra=True), frame(spark, [])
     assert {r.lang_pred for r in language_id.identify(docs, {}).collect()} == {"und"}
