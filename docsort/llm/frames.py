@@ -41,3 +41,16 @@ def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     starts, reach = starts[order], np.maximum.accumulate(ends[order])
     new = np.flatnonzero(np.r_[True, starts[1:] > reach[:-1]])
     return starts[new], reach[np.r_[new[1:] - 1, len(starts) - 1]]
+
+
+def finite_vectors(frame: DataFrame, vector: str) -> DataFrame:
+    """The rows whose vector is not empty and holds finite numbers only."""
+    finite = F.forall(vector, lambda entry: F.coalesce(F.abs(entry) < float("inf"), F.lit(False)))
+    return frame.where(F.col(vector).isNotNull() & (F.size(vector) > 0) & finite)
+
+
+def vector_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of lists of one length, without nulls, as a matrix with a row for each list."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)

@@ -7,15 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from docsort.llm import (
-    byte_bpe, decontaminate, language_id, personal_data, quality_model, quality_rules, simhash, suffix_dedup, url_filter, warc,
+    byte_bpe, decontaminate, html_text, language_id, personal_data, quality_model, quality_rules, simhash, suffix_dedup, url_filter,
+    vector_codes, warc, whitening,
 )
-from docsort.session import new_output_dir
+from docsort.session import checkpoint_root, new_output_dir
 from docsort.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SHINGLE_WORDS, MAX_DISTANCE = 3, 3
 REPEAT_BYTES = 200
 ACCEPT_SCORE = 0.7
+SALTS = 32
+WHITENED_COLUMNS = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+COMPRESSED_COLUMNS = "vec_id long, code string, error long, label_error long, codebooks_sha256 string"
 URL_RULES = (
     url_filter.UrlRule("allow", "com/"),
     url_filter.UrlRule("block", "example.com/en/"),
@@ -51,10 +55,10 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         each = F.transform(spans, lambda span: F.concat_ws(":", kinds[span["kind"]], span["start"], span["end"]))
         return F.array_join(each, ",")
 
-    counts = [
-        F.size(F.filter("base", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{name}")
-        for kind, name in enumerate(personal_data.KINDS)
-    ]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
@@ -128,6 +132,43 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of each embedding, a row for each, with the fit's own measures."""
+    embeddings = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(embeddings)
+    if model is None:
+        return spark.createDataFrame([], WHITENED_COLUMNS)
+    whitened = whitening.whiten(embeddings, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*[F.lit(float(share)) for share in model.explained])
+    return whitened.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("place")].alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page and its length."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", html_text.extract_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of each embedding, its error, and the error of all embeddings that share its label."""
+    embeddings = read_table(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.learn_codebooks(embeddings)
+    if books is None:
+        return spark.createDataFrame([], COMPRESSED_COLUMNS)
+    checkpoint_root(spark)
+    coded = vector_codes.encode(embeddings, books).withColumn("salt", F.pmod(F.xxhash64("vec_id"), F.lit(SALTS))).checkpoint()
+    # each total goes to every salt, so that the rows of a common label are joined in many tasks
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)).cast("array<long>"))
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")).withColumn("of_salt", salts)
+    joined = coded.join(totals, F.col("label").eqNullSafe(F.col("of_label")) & (F.col("salt") == F.col("of_salt")))
+    return joined.select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
+
+
 def keep_good(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts."""
     return _quality_scores(documents, tables_dir).where(F.col("quality_score") >= ACCEPT_SCORE).drop("quality_score")
