@@ -21,7 +21,7 @@ GRAMS = (3, 4)
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _TABLE = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 _POWERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
-_PIECE = 1 << 21
+_PIECE = 1 << 17
 
 
 def _buckets(hashes: np.ndarray) -> np.ndarray:
@@ -130,6 +130,15 @@ def train_on(
     return train([t for (_, t), _ in found], [value for _, value in found])
 
 
+def _next_break(flat: np.ndarray, offsets: np.ndarray, place: int) -> int:
+    """The first place from here on where a text ends or white space stands, so that no word is cut."""
+    if place >= len(flat):
+        return len(flat)
+    text_end = int(offsets[np.searchsorted(offsets, place)])
+    spaces = _SPACE[flat[place:text_end]]
+    return place + int(spaces.argmax()) if spaces.any() else text_end
+
+
 def score(documents: DataFrame, model: QualityModel, text: str = "text", name: str = "score") -> DataFrame:
     """Adds the probability of label 1. All columns stay; null and empty texts get the score of no features."""
 
@@ -137,15 +146,16 @@ def score(documents: DataFrame, model: QualityModel, text: str = "text", name: s
         for batch in batches:
             flat, offsets = text_bytes(batch.column(text))
             totals, counts = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
-            row = 0
-            while row < len(batch):  # several texts at once, or one long text alone
-                last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _PIECE, "right")) - 1)
-                cuts = offsets[row : last + 1] - offsets[row]
-                buckets, places = features(flat[offsets[row] : offsets[last]], cuts[1:-1])
-                owner = np.searchsorted(cuts, places, "right") - 1
-                totals[row:last] = np.bincount(owner, model.weights[buckets], last - row)[: last - row]
-                counts[row:last] = np.bincount(owner, minlength=last - row)[: last - row]
-                row = last
+            start = 0
+            while start < len(flat):
+                end = _next_break(flat, offsets, start + _PIECE)
+                seams = offsets[np.searchsorted(offsets, start, "right") : np.searchsorted(offsets, end, "right")]
+                buckets, places = features(flat[start : end + max(GRAMS) - 1], seams - start)
+                inside = places < end - start  # n-grams may reach into the next piece, which begins no word
+                owner = np.searchsorted(offsets, places[inside] + start, "right") - 1
+                totals += np.bincount(owner, model.weights[buckets[inside]], len(batch))
+                counts += np.bincount(owner, minlength=len(batch))
+                start = end
             scores = 1 / (1 + np.exp(-(totals / np.maximum(counts, 1) + model.bias)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, name])
 
