@@ -9,14 +9,20 @@ is one model and every row takes its own class weight). The intercept is
 regularised like any weight. The objective is strictly convex and piecewise
 quadratic, so a Newton method reaches the unique optimum.
 
-Training is data-parallel, the way MLlib trains its linear models: the cached
-feature rows stay on the executors; each pass broadcasts the current
-coefficients, every task sums its rows' loss, gradient (or Hessian-vector
-product) for all K classes at once in NumPy over Arrow batches, and Spark adds
-the per-task sums with a map-side-combined aggregate. Only K x (V + 1) numbers
-reach the driver, which runs a preconditioned Newton-CG iteration
-(Lin, Weng and Keerthi, "Trust region Newton method for large-scale logistic
-regression", JMLR 2008; Fan et al., "LIBLINEAR", JMLR 2008).
+Training is data-parallel, the way MLlib trains its linear models: the feature rows
+stay on the executors; each pass broadcasts the current coefficients, every task sums
+its rows' loss and gradient (or Hessian-vector product) for all K classes at once in
+NumPy over Arrow batches, and Spark adds the per-task sums with a map-side-combined
+aggregate. Only K x (V + 1) numbers reach the driver, which runs Newton's method with
+conjugate gradients (Lin, Weng and Keerthi, "Trust region Newton method for large-scale
+logistic regression", JMLR 2008).
+
+Two things keep the passes few. Equal rows are merged into one that weighs as much, so
+oversampled copies cost nothing. And the conjugate gradients are preconditioned with the
+exact curvature of a bounded sample of rows (as in Zhang and Xiao, "DiSCO: distributed
+optimization for self-concordant empirical loss", ICML 2015): where the sample holds all
+distinct rows a Newton step takes one product. The sample only sets the number of
+passes; the optimum is always that of all rows.
 """
 
 from __future__ import annotations
@@ -35,6 +41,8 @@ from docsort.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
+# Rows whose curvature preconditions the solver. The driver holds their features and a square matrix of this size.
+SAMPLE_ROWS = 4_000
 # Stored feature weights per training task; more tasks only add per-pass overhead.
 NNZ_PER_PARTITION = 500_000
 
@@ -52,16 +60,19 @@ class SvmSettings:
     max_cg: int = 250
 
 
+# Shorter steps to choose from where a full Newton step goes too far.
+STEPS = 0.8 ** np.arange(1, 49)
 BLOCK_NNZ = 250_000
-BLOCK_SCHEMA = "labels binary, offsets binary, indices binary, values binary, nnz long"
+BLOCK_SCHEMA = "labels binary, copies binary, offsets binary, indices binary, values binary, nnz long"
 
 
 def _pack_blocks(batches):
-    """Packs (label_id, indices, values) rows into blocks of NumPy buffers."""
+    """Packs (label_id, indices, values, copies) rows into blocks of NumPy buffers."""
     for rb in batches:
         if rb.num_rows == 0:
             continue
         lab = rb.column(0).to_numpy(zero_copy_only=False).astype(np.int32)
+        copies = rb.column(3).to_numpy(zero_copy_only=False).astype(np.float64)
         ind, val = rb.column(1), rb.column(2)
         offs = ind.offsets.to_numpy().astype(np.int64)
         idx = ind.values.to_numpy(zero_copy_only=False)[offs[0] : offs[-1]].astype(np.int32)
@@ -77,72 +88,77 @@ def _pack_blocks(batches):
             yield pa.RecordBatch.from_pydict(
                 {
                     "labels": [lab[start:stop].tobytes()],
+                    "copies": [copies[start:stop].tobytes()],
                     "offsets": [(offs[start : stop + 1] - lo).tobytes()],
                     "indices": [idx[lo:hi].tobytes()],
                     "values": [vals[lo:hi].tobytes()],
                     "nnz": [int(hi - lo)],
                 },
                 schema=pa.schema(
-                    [("labels", pa.binary()), ("offsets", pa.binary()), ("indices", pa.binary()), ("values", pa.binary()), ("nnz", pa.int64())]
+                    [("labels", pa.binary()), ("copies", pa.binary()), ("offsets", pa.binary()), ("indices", pa.binary()), ("values", pa.binary()), ("nnz", pa.int64())]
                 ),
             )
             start = stop
 
 
-def _pass_fn(bc, n_features: int, n_models: int, C: float, weights: np.ndarray, binary: bool, mode: str):
-    V, V1, K = n_features, n_features + 1, n_models
+def _signs_and_costs(labels: np.ndarray, copies: np.ndarray, C: float, weights: np.ndarray, binary: bool):
+    """For each row and model: +1 or -1, and the cost c_i of its loss."""
+    if binary:
+        return np.where(labels == 1, 1.0, -1.0)[:, None], (C * weights[labels] * copies)[:, None]
+    positive = labels[:, None] == np.arange(len(weights))[None, :]
+    return np.where(positive, 1.0, -1.0), copies[:, None] * np.where(positive, C * weights[None, :], C)
 
+
+class _Rows:
+    """Sparse rows with a constant last feature, multiplied with one column for each model."""
+
+    def __init__(self, offsets: np.ndarray, indices: np.ndarray, values: np.ndarray, n_features: int):
+        self.size, self.n_features = len(offsets) - 1, n_features
+        self.rows = np.repeat(np.arange(self.size), np.diff(offsets))
+        self.indices, self.values = indices.astype(np.int64), values
+
+    def times(self, W: np.ndarray) -> np.ndarray:
+        columns = [np.bincount(self.rows, self.values * w[self.indices], self.size) + w[-1] for w in W.T]
+        return np.stack(columns, axis=1)
+
+    def transposed_times(self, A: np.ndarray) -> np.ndarray:
+        columns = [np.append(np.bincount(self.indices, self.values * a[self.rows], self.n_features), a.sum()) for a in A.T]
+        return np.stack(columns, axis=1)
+
+
+def _gradient(X: _Rows, Y: np.ndarray, cost: np.ndarray, W: np.ndarray, D: None) -> np.ndarray:
+    """The gradient of the loss, and below it the loss."""
+    M = np.maximum(1.0 - Y * X.times(W), 0.0)
+    return np.vstack([X.transposed_times(-2.0 * cost * Y * M), (cost * M * M).sum(axis=0)])
+
+
+def _curvature(X: _Rows, Y: np.ndarray, cost: np.ndarray, W: np.ndarray, D: np.ndarray) -> np.ndarray:
+    """The Hessian of the loss at W times D."""
+    return X.transposed_times(2.0 * cost * (Y * X.times(W) < 1.0) * X.times(D))
+
+
+def _losses(X: _Rows, Y: np.ndarray, cost: np.ndarray, W: np.ndarray, D: np.ndarray) -> np.ndarray:
+    """The loss after each of the steps along D."""
+    at, along = 1.0 - Y * X.times(W), Y * X.times(D)
+    return np.stack([(cost * np.maximum(at - step * along, 0.0) ** 2).sum(axis=0) for step in STEPS])
+
+
+def _pass_fn(bc, n_features: int, C: float, weights: np.ndarray, binary: bool, measure):
     def fn(batches):
         W, D = bc.value
-        acc = np.zeros((V1, K))
-        diag = np.zeros((V1, K)) if mode == "grad" else None
-        loss = np.zeros(K)
+        total = np.zeros((1, W.shape[1]))
         for rb in batches:
             for b in range(rb.num_rows):
-                lab = np.frombuffer(rb.column(0)[b].as_py(), dtype=np.int32).astype(np.int64)
-                offs = np.frombuffer(rb.column(1)[b].as_py(), dtype=np.int64)
-                idx = np.frombuffer(rb.column(2)[b].as_py(), dtype=np.int32).astype(np.int64)
-                vals = np.frombuffer(rb.column(3)[b].as_py(), dtype=np.float64)
-                n = len(lab)
-                if n == 0:
-                    continue
-                rows = np.repeat(np.arange(n), np.diff(offs))
-                if binary:
-                    Y = np.where(lab == 1, 1.0, -1.0)[:, None]
-                    Cm = (C * weights[lab])[:, None]
-                else:
-                    pos = lab[:, None] == np.arange(K)[None, :]
-                    Y = np.where(pos, 1.0, -1.0)
-                    Cm = np.where(pos, C * weights[None, :], C)
-                Z = np.empty((n, K))
-                for k in range(K):
-                    Z[:, k] = np.bincount(rows, weights=vals * W[idx, k], minlength=n) + W[V, k]
-                M = 1.0 - Y * Z
-                A = M > 0
-                if mode == "grad":
-                    loss += (Cm * M * M * A).sum(axis=0)
-                    coef = -2.0 * Cm * Y * M * A
-                    curv = 2.0 * Cm * A
-                    for k in range(K):
-                        acc[:V, k] += np.bincount(idx, weights=vals * coef[rows, k], minlength=V)
-                        diag[:V, k] += np.bincount(idx, weights=vals * vals * curv[rows, k], minlength=V)
-                    acc[V] += coef.sum(axis=0)
-                    diag[V] += curv.sum(axis=0)
-                else:
-                    XD = np.empty((n, K))
-                    for k in range(K):
-                        XD[:, k] = np.bincount(rows, weights=vals * D[idx, k], minlength=n) + D[V, k]
-                    coef = 2.0 * Cm * A * XD
-                    for k in range(K):
-                        acc[:V, k] += np.bincount(idx, weights=vals * coef[rows, k], minlength=V)
-                    acc[V] += coef.sum(axis=0)
-        blocks = [acc] if diag is None else [acc, diag]
-        stacked = np.vstack(blocks + [loss[None, :]])
-        slots = np.nonzero(np.any(stacked != 0.0, axis=1))[0]
-        cols = {"slot": pa.array(slots.astype(np.int64))}
-        for k in range(K):
-            cols[f"g{k}"] = pa.array(stacked[slots, k])
-        yield pa.RecordBatch.from_pydict(cols)
+                labels, copies, offsets, indices, values = (
+                    np.frombuffer(rb.column(i)[b].as_py(), kind)
+                    for i, kind in enumerate((np.int32, np.float64, np.int64, np.int32, np.float64))
+                )
+                X = _Rows(offsets, indices, values, n_features)
+                Y, cost = _signs_and_costs(labels, copies, C, weights, binary)
+                total = total + measure(X, Y, cost, W, D)
+        slots = np.flatnonzero((total != 0.0).any(axis=1))
+        sums = {f"g{k}": total[slots, k] for k in range(total.shape[1])}
+        yield pa.RecordBatch.from_pydict({"slot": slots, **sums})
 
     return fn
 
@@ -163,12 +179,11 @@ class _Passes:
         self.seconds = 0.0
         self.partitions = data.rdd.getNumPartitions()
 
-    def _run(self, W: np.ndarray, D: np.ndarray | None, mode: str, n_blocks: int) -> np.ndarray:
+    def _run(self, measure, size: int, W: np.ndarray, D: np.ndarray | None = None) -> np.ndarray:
         started = time.perf_counter()
-        sc = self.spark.sparkContext
-        bc = sc.broadcast((W, D))
+        bc = self.spark.sparkContext.broadcast((W, D))
         try:
-            fn = _pass_fn(bc, self.V, self.K, self.C, self.weights, self.binary, mode)
+            fn = _pass_fn(bc, self.V, self.C, self.weights, self.binary, measure)
             partial = self.data.mapInArrow(fn, self.schema)
             if self.partitions > 1:
                 partial = partial.groupBy("slot").agg(*[F.sum(f"g{k}").alias(f"g{k}") for k in range(self.K)])
@@ -177,22 +192,88 @@ class _Passes:
             bc.unpersist()
         self.count += 1
         self.seconds += time.perf_counter() - started
-        out = np.zeros((n_blocks, self.K))
+        out = np.zeros((size, self.K))
         slots = table.column("slot").to_numpy()
         for k in range(self.K):
             out[slots, k] = table.column(f"g{k}").to_numpy()
         return out
 
-    def grad(self, W: np.ndarray):
-        V1 = self.V + 1
-        out = self._run(W, None, "grad", 2 * V1 + 1)
-        G = out[:V1] + W
-        diag = out[V1 : 2 * V1] + 1.0
-        f = out[2 * V1] + 0.5 * (W * W).sum(axis=0)
-        return f, G, diag
+    def grad(self, W: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The objective and its gradient."""
+        out = self._run(_gradient, self.V + 2, W)
+        return out[-1] + 0.5 * (W * W).sum(axis=0), out[:-1] + W
 
     def hess(self, W: np.ndarray, D: np.ndarray) -> np.ndarray:
-        return self._run(W, D, "hess", self.V + 1) + D
+        """The product of the Hessian at W with D."""
+        return self._run(_curvature, self.V + 1, W, D) + D
+
+    def best_steps(self, W: np.ndarray, D: np.ndarray) -> np.ndarray:
+        """For each model, the one of ``STEPS`` along D with the least objective."""
+        lengths = np.stack([0.5 * ((W + step * D) ** 2).sum(axis=0) for step in STEPS])
+        return STEPS[(self._run(_losses, len(STEPS), W, D) + lengths).argmin(axis=0)]
+
+
+class _SampleCurvature:
+    """The identity plus the curvature of some rows, and its inverse by the Woodbury formula."""
+
+    def __init__(self, rows: pa.Table, n_features: int, C: float, weights: np.ndarray, binary: bool):
+        rows = rows.combine_chunks()
+        indices, values = (rows.column(name).combine_chunks() for name in ("indices", "values"))
+        labels, copies = (rows.column(name).to_numpy() for name in ("label_id", "copies"))
+        offsets = indices.offsets.to_numpy()
+        self.X = _Rows(offsets, indices.values.to_numpy()[offsets[0] : offsets[-1]], values.flatten().to_numpy(), n_features)
+        self.Y, self.cost = _signs_and_costs(labels, copies.astype(np.float64), C, weights, binary)
+        self.gram = _gram(self.X)
+        self.models: dict[int, list] = {}
+
+    def move_to(self, W: np.ndarray, models: np.ndarray) -> None:
+        """Takes the curvature at W of the given models; the others are left as they are."""
+        active = self.Y * self.X.times(W) < 1.0
+        for k in np.flatnonzero(models):
+            rows = np.flatnonzero(active[:, k])
+            root = np.sqrt(2.0 * self.cost[rows, k])
+            inner = self.gram[np.ix_(rows, rows)] * root * root[:, None]
+            inner[np.diag_indices(len(rows))] += 1.0
+            self.models[k] = [rows, root, inner, 0]
+
+    def solve(self, R: np.ndarray, models: np.ndarray) -> np.ndarray:
+        """The approximate inverse Hessian of the given models times R; zero for the others."""
+        T = self.X.times(R)
+        U = np.zeros_like(T)
+        for k in np.flatnonzero(models):
+            rows, root, inner, uses = self.models[k]
+            if uses == 1:  # an inverse pays from the second use on
+                self.models[k][2] = inner = np.linalg.inv(inner)
+            scaled = root * T[rows, k]
+            U[rows, k] = root * (inner @ scaled if uses else np.linalg.solve(inner, scaled))
+            self.models[k][3] += 1
+        return np.where(models, R - self.X.transposed_times(U), 0.0)
+
+
+def _gram(X: _Rows, common: int = 64) -> np.ndarray:
+    """All inner products of the rows. Frequent features are multiplied as a dense matrix, rare ones pair by pair."""
+    n = X.size
+    order = np.argsort(X.indices, kind="stable")
+    feature, row, value = X.indices[order], X.rows[order], X.values[order]
+    frequent = np.flatnonzero(np.bincount(feature, minlength=1) > common)
+    gram = np.ones((n, n), np.float64)  # the constant feature
+    for part in np.array_split(frequent, -(-len(frequent) // 2048) or 1):
+        here = np.isin(feature, part)
+        dense = np.zeros((n, len(part)), np.float64)
+        dense[row[here], np.searchsorted(part, feature[here])] = value[here]
+        gram += dense @ dense.T
+    rare = ~np.isin(feature, frequent)
+    feature, row, value = feature[rare], row[rare], value[rare]
+    flat = gram.reshape(-1)
+    np.add.at(flat, row * n + row, (value * value))
+    for apart in range(1, common):  # a rare feature's rows stand next to each other
+        same = np.flatnonzero(feature[apart:] == feature[:-apart]) if apart < len(feature) else np.empty(0, np.int64)
+        if not len(same):
+            break
+        one, other, product = row[same], row[same + apart], (value[same] * value[same + apart])
+        np.add.at(flat, one * n + other, product)
+        np.add.at(flat, other * n + one, product)
+    return gram
 
 
 def fit_squared_hinge(
@@ -214,6 +295,9 @@ def fit_squared_hinge(
     rows = vectors.select(
         F.col("label_id").cast("int"), F.col("indices").cast("array<int>"), F.col("values").cast("array<double>")
     )
+    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).checkpoint(eager=True)
+    # about SAMPLE_ROWS rows, chosen by hash; all of them where there are no more
+    sample = rows.where(F.pmod(F.xxhash64("indices", "values"), F.lit(max(rows.count(), 1))) < SAMPLE_ROWS).toArrow()
     # Rows are packed once into NumPy blocks of about BLOCK_NNZ weights, so every
     # pass moves a few large binary values from the JVM to Python rather than
     # millions of array elements. The blocks are checkpointed to the shared
@@ -228,67 +312,71 @@ def fit_squared_hinge(
     try:
         data.count()
         log.info("squared-hinge SVM: %d stored weights in %d blocks, %d tasks", nnz, blocks, wanted)
-        passes = _Passes(data, n_features, K, float(settings.C), np.asarray(class_weights, dtype=np.float64), binary)
-        W = _newton_cg(passes, n_features + 1, K, settings)
+        costs = float(settings.C), np.asarray(class_weights, dtype=np.float64), binary
+        passes = _Passes(data, n_features, K, *costs)
+        W = _newton_cg(passes, _SampleCurvature(sample, n_features, *costs), n_features + 1, K, settings)
         log.info("squared-hinge SVM: %d distributed passes, %.1f s", passes.count, passes.seconds)
     finally:
         data.unpersist()
     return np.hstack([-W, W]) if binary else W
 
 
-def _newton_cg(passes: _Passes, V1: int, K: int, s: SvmSettings) -> np.ndarray:
+def _newton_cg(passes: _Passes, near: _SampleCurvature, V1: int, K: int, s: SvmSettings) -> np.ndarray:
     W = np.zeros((V1, K))
-    f, G, diag = passes.grad(W)
+    f, G = passes.grad(W)
     g0 = np.linalg.norm(G, axis=0)
     for _ in range(s.max_iter):
         gnorm = np.linalg.norm(G, axis=0)
+        log.debug("newton step: largest relative gradient %.3g after %d passes", float(np.max(gnorm / np.maximum(g0, 1e-300))), passes.count)
         todo = gnorm > np.maximum(s.tol * g0, s.abs_tol)
         if not todo.any():
             break
-        eta = np.minimum(0.1, np.sqrt(gnorm / np.maximum(g0, 1e-300)))
-        P = _pcg(passes, W, G, diag, todo, eta * gnorm, s.max_cg)
-        step = np.where(todo, 1.0, 0.0)
+        near.move_to(W, todo)
+        P = _pcg(passes, near, W, G, todo, np.minimum(0.1, np.sqrt(gnorm / np.maximum(g0, 1e-300))) * gnorm, s.max_cg)
         slope = (G * P).sum(axis=0)
-        accepted = ~todo
-        W_new, f_new, G_new, diag_new = W.copy(), f.copy(), G.copy(), diag.copy()
-        for _ls in range(30):
-            trial = W + P * step[None, :]
-            f_t, G_t, d_t = passes.grad(trial)
-            ok = (~accepted) & (f_t <= f + 1e-4 * step * slope)
-            W_new[:, ok], f_new[ok], G_new[:, ok], diag_new[:, ok] = trial[:, ok], f_t[ok], G_t[:, ok], d_t[:, ok]
-            accepted |= ok
-            if accepted.all():
+        step, left = np.where(todo, 1.0, 0.0), todo
+        for again in range(2):
+            trial = W + P * step
+            f_trial, G_trial = passes.grad(trial)
+            # close to the optimum the objective cannot tell steps apart, but the gradient can
+            good = f_trial <= f + 1e-4 * step * slope
+            good |= (f_trial <= f * (1 + 1e-12)) & (np.linalg.norm(G_trial, axis=0) < gnorm)
+            good &= left
+            shorter = left & ~good
+            if shorter.any() and not again:
+                step = np.where(shorter, passes.best_steps(W, P), 0.0)
+            W, f, G = np.where(good, trial, W), np.where(good, f_trial, f), np.where(good, G_trial, G)
+            left = shorter
+            if not left.any():
                 break
-            step = np.where(accepted, 0.0, step * 0.5)
-        W, f, G, diag = W_new, f_new, G_new, diag_new
-        log.debug("newton step: worst relative gradient %.3g after %d passes", float(np.max(np.linalg.norm(G, axis=0) / np.maximum(g0, 1e-300))), passes.count)
+        if (left == todo).all():
+            log.warning("squared-hinge SVM: no further progress at a gradient norm of %.3g", float(gnorm.max()))
+            break
     return W
 
 
-def _pcg(passes: _Passes, W, G, diag, todo, tol, max_cg):
-    """Solves H P = -G for the classes in ``todo`` with Jacobi-preconditioned CG."""
-    K = G.shape[1]
+def _pcg(passes: _Passes, near: _SampleCurvature, W, G, todo, tol, max_cg) -> np.ndarray:
+    """Solves H P = -G for the models in ``todo`` with preconditioned conjugate gradients."""
     X = np.zeros_like(G)
-    R = np.where(todo[None, :], -G, 0.0)
-    Z = R / diag
+    R = np.where(todo, -G, 0.0)
+    Z = near.solve(R, todo)
     P = Z.copy()
     rz = (R * Z).sum(axis=0)
     live = todo.copy()
     for _ in range(max_cg):
-        HP = passes.hess(W, np.where(live[None, :], P, 0.0))
+        HP = passes.hess(W, np.where(live, P, 0.0))
         pHp = (P * HP).sum(axis=0)
         alpha = np.where(live & (pHp > 0), rz / np.where(pHp > 0, pHp, 1.0), 0.0)
-        X += P * alpha[None, :]
-        R -= HP * alpha[None, :]
+        X += P * alpha
+        R -= HP * alpha
         live &= np.linalg.norm(R, axis=0) > tol
         if not live.any():
             break
-        Z = R / diag
+        Z = near.solve(R, live)
         rz_new = (R * Z).sum(axis=0)
-        beta = np.where(live, rz_new / np.where(rz > 0, rz, 1.0), 0.0)
-        P = Z + P * beta[None, :]
+        P = Z + P * np.where(live, rz_new / np.where(rz > 0, rz, 1.0), 0.0)
         rz = rz_new
-    return X if K else X
+    return X
 
 
 def balanced_weights(counts: np.ndarray) -> np.ndarray:
