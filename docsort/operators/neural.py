@@ -3,22 +3,26 @@ over given embeddings, batched inference and loss logs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType
 
 from docsort.functions.text import tokenize
+from docsort.operators.sampling import assign_batches
+from docsort.session import checkpoint_root
 from docsort.sources.tables import literal_frame
 
 PAD, UNK, CLS, SEP = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
 SPECIAL_TOKENS = [PAD, UNK, CLS, SEP]
+# Batches that one task walks through in an epoch of head training.
+BATCHES_PER_TASK = 5_000
 
 
 def fit_wordpiece_vocabulary(docs: DataFrame, text: str, max_words: int = 30_000) -> DataFrame:
@@ -69,17 +73,72 @@ def encode_fixed_length(df: DataFrame, text: str, vocab: dict[str, int], n: int
     return with_ids.withColumn("attention_mask", mask)
 
 
-def fit_softmax_head(train: DataFrame, features: str = "embedding", label: str = "label_id", max_iter: int = 10_000):
-    """A K-class linear softmax classifier minimising mean cross-entropy (no penalty),
-    fitted by MLlib's distributed L-BFGS until the loss settles."""
-    data = train.select(array_to_vector(F.col(features)).alias("features"), F.col(label).cast("double").alias("label"))
-    lr = LogisticRegression(family="multinomial", regParam=0.0, maxIter=max_iter, tol=1e-6, standardization=False)
-    return lr.fit(data)
+@dataclass(frozen=True)
+class SoftmaxHead:
+    """A linear classifier over vectors: weights by class and dimension, and a bias for each class."""
 
+    W: np.ndarray
+    b: np.ndarray
 
-def head_arrays(model) -> tuple[np.ndarray, np.ndarray]:
-    """(W as K x d, b as K) of a fitted softmax head."""
-    return model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+
+def train_softmax_head(
+    train: DataFrame, n_classes: int, log_path: str, epochs: Sequence[int] = (1, 2, 3), batch_size: int = 16, rate: float = 2.0, seed: int = 42
+) -> SoftmaxHead:
+    """Trains a head on ``train(row_id, features, label_id)`` by mini-batch descent and logs the loss of every batch.
+
+    Each epoch puts the rows into new batches. A task walks through consecutive batches, and each one's mean cross-entropy is taken before
+    it changes the head. Where an epoch has more batches than one task takes, the tasks start from the same head and their results are
+    averaged by the number of batches. ``log_path/epoch=N`` holds ``(batch, loss)`` rows; the returned head is that of the same run.
+    """
+    checkpoint_root(train.sparkSession)
+    rows = train.select("row_id", F.col("features").cast("array<double>").alias("features"), "label_id").checkpoint()
+    first = rows.select(F.size("features")).first()
+    if first is None:
+        raise ValueError("no rows to train on")
+    size, total = (first[0] + 1) * n_classes, rows.count()
+    head = np.zeros((n_classes, first[0] + 1))
+    tasks = -(-total // (batch_size * BATCHES_PER_TASK))
+    for epoch in epochs:
+        member = F.struct("row_id", "features", "label_id")
+        batches = rows.join(assign_batches(rows.select("row_id"), batch_size, (epoch,), seed), "row_id")
+        batches = batches.groupBy("batch").agg(F.array_sort(F.collect_list(member)).alias("rows"))
+        batches = batches.select("batch", F.col("rows.features").alias("x"), F.col("rows.label_id").alias("y"))
+        pace = rate / epoch
+        walked = batches.repartitionByRange(tasks, "batch").sortWithinPartitions("batch").mapInArrow(
+            _descend(head, pace), "batch long, loss double, walked long, head array<double>"
+        )
+        walked.write.parquet(f"{log_path}/walked/epoch={epoch}")
+        walked = train.sparkSession.read.parquet(f"{log_path}/walked/epoch={epoch}")
+        walked.where("batch is not null").select("batch", "loss").write.parquet(f"{log_path}/losses/epoch={epoch}")
+        ends = walked.where("batch is null").select("walked", F.posexplode("head").alias("place", "value"))
+        mean = ends.groupBy("place").agg((F.sum(F.col("value") * F.col("walked")) / F.sum("walked")).alias("value"))
+        head = np.array([row.value for row in mean.orderBy("place").limit(size).collect()]).reshape(head.shape)
+    return SoftmaxHead(head[:, :-1], head[:, -1])
+
+
+def _descend(start: np.ndarray, rate: float):
+    def walk(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head, numbers, losses = start.copy(), [], []
+        for table in tables:
+            for number, x, y in zip(*(column.to_pylist() for column in table.columns)):
+                X, labels = np.c_[np.array(x), np.ones(len(x))], np.array(y)
+                logits = X @ head.T
+                logits -= logits.max(axis=1, keepdims=True)
+                error = np.exp(logits)
+                error /= error.sum(axis=1, keepdims=True)
+                own = np.arange(len(labels)), labels
+                losses.append(float(np.mean(np.log(np.exp(logits).sum(axis=1)) - logits[own])))
+                numbers.append(number)
+                error[own] -= 1
+                head -= rate / len(labels) * error.T @ X
+        if numbers:
+            ends = [None] * len(numbers)
+            yield pa.RecordBatch.from_pydict(
+                {"batch": [*numbers, None], "loss": [*losses, None], "walked": [*ends, len(numbers)], "head": [*ends, head.ravel().tolist()]},
+                schema=pa.schema([("batch", pa.int64()), ("loss", pa.float64()), ("walked", pa.int64()), ("head", pa.list_(pa.float64()))]),
+            )
+
+    return walk
 
 
 def batch_logits(df: DataFrame, W: np.ndarray, b: np.ndarray, features: str = "embedding", batch_size: int = 16) -> DataFrame:
@@ -104,9 +163,3 @@ def batch_logits(df: DataFrame, W: np.ndarray, b: np.ndarray, features: str = "e
     both = good.unionByName(bad)
     pred = (F.array_position("logits", F.array_max("logits")) - 1).cast("int")
     return both.withColumn("prediction", F.when(F.col("logits").isNotNull(), pred))
-
-
-def cross_entropy(probability: str, label: str) -> F.Column:
-    """-ln p(true label) from an MLlib probability vector."""
-    p = F.element_at(vector_to_array(F.col(probability)), F.col(label).cast("int") + 1)
-    return -F.log(F.greatest(p, F.lit(1e-300)))

@@ -7,7 +7,6 @@ under a new folder below the session's work folder (see ``docsort.session``).
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,13 +22,12 @@ from docsort.operators.textmodel import (
     VectorizerSettings,
     decision_scores,
     fit_text_classifier,
-    load_model,
     predict,
     predicted_label,
-    save_model,
     softmax_confidence,
 )
 from docsort.plans import recipes
+from docsort.plans.category_jobs import load_category_model
 from docsort.session import checkpoint_root, new_output_dir
 from docsort.sources import report_log
 from docsort.sources.tables import read_table, small_list
@@ -206,47 +204,6 @@ def fit_svm(spark: SparkSession, d: str) -> DataFrame:
     return coefs.unionByName(intercepts)
 
 
-def category_model_path(spark: SparkSession, d: str) -> str:
-    """Where the saved category model lies that the scoring jobs load.
-
-    The setting ``docsort.category.model`` names it. Where that is unset, the first job of a session trains
-    the model on the tables folder and saves it, and later jobs on that folder load it.
-    """
-    given = spark.conf.get("docsort.category.model", None)
-    own = f"docsort.category.model.{hashlib.sha256(d.rstrip('/').encode()).hexdigest()[:16]}"
-    path = given or spark.conf.get(own, None)
-    if path is None:
-        path = new_output_dir(spark, "category_model")
-        save_model(train_category_model(spark, d), path)
-        spark.conf.set(own, path)
-    return path
-
-
-def category_model(spark: SparkSession, d: str) -> TextModel:
-    """The saved classifier that scores pasted texts, uploads and stored reports."""
-    return load_model(spark, category_model_path(spark, d))
-
-
-def train_category_model(spark: SparkSession, d: str) -> TextModel:
-    """Trains the classifier of the scoring jobs.
-
-    Fitted on transcripts whose stripped label is one of the categories: the
-    combined sample name, description and transcription of rows longer than 50
-    characters, 1-2-grams without stop words, min_df 2, a balanced
-    squared-hinge SVM with C = 1.
-    """
-    labels = [c for c, _ in _categories(spark, d)]
-    t = read_table(spark, d, "transcripts").where(F.col("transcription").isNotNull())
-    rows = t.select(
-        "row_id",
-        combine_text("sample_name", "description", "transcription").alias("text"),
-        strip_text("medical_specialty").alias("label"),
-    ).where(F.col("label").isin(labels))
-    rows = corpus.drop_short(rows, "text", 50)
-    vec = VectorizerSettings(1, 2, 2, 100_000, True, tuple(_stops(spark, d)))
-    return fit_text_classifier(rows, vec, SvmSettings(C=1.0, max_iter=5000, tol=recipes.RECIPE_TOLERANCE))
-
-
 def _run_recipe(name: str):
     def job(spark: SparkSession, d: str) -> DataFrame:
         return recipes.run_recipe(spark, d, recipes.PRESETS[name]).report
@@ -293,7 +250,7 @@ def _distinct_pastes(spark: SparkSession, d: str) -> DataFrame:
 
 def score_documents(spark: SparkSession, d: str) -> DataFrame:
     """Margins, predicted category and confidence of every pasted text."""
-    model = category_model(spark, d)
+    model = load_category_model(spark)[0]
     pastes = _distinct_pastes(spark, d).where(F.col("text").isNotNull()).select("paste_id", "text")
     scored = decision_scores(model, pastes, "paste_id", "text")
     return scored.select(
@@ -303,7 +260,7 @@ def score_documents(spark: SparkSession, d: str) -> DataFrame:
 
 def spot_check_probes(spark: SparkSession, d: str) -> DataFrame:
     """Predictions for the probe sentences, marked right or wrong where a label is known."""
-    model = category_model(spark, d)
+    model = load_category_model(spark)[0]
     probes = read_table(spark, d, "example_texts").where(F.col("kind") == "probe").select("example_id", "label", "text")
     pred = predict(model, probes, "example_id", "text")
     out = pred.select(
@@ -321,7 +278,7 @@ def spot_check_probes(spark: SparkSession, d: str) -> DataFrame:
 
 def reclassify_reports(spark: SparkSession, d: str) -> DataFrame:
     """Every stored report re-scored by a new model, flagged when its category changes."""
-    model = category_model(spark, d)
+    model = load_category_model(spark)[0]
     reports = read_table(spark, d, "reports").where(F.col("extracted_text").isNotNull())
     base = reports.select("id", "user_id", F.col("category").alias("old_category"), "extracted_text")
     pred = predict(model, base, "id", "extracted_text", out="category")
@@ -331,16 +288,16 @@ def reclassify_reports(spark: SparkSession, d: str) -> DataFrame:
 
 
 def log_pastes(spark: SparkSession, model: TextModel, pastes: DataFrame, categories: DataFrame, log_path: str) -> tuple[DataFrame, DataFrame]:
-    """Classifies distinct pasted texts and appends the admitted ones to a report log, with ids above its saved mark.
+    """Classifies distinct pasted texts and appends the admitted ones to a report log, with ids above the largest ever given.
 
     Returns the new rows as written beside the log, and the rejected pastes.
     """
-    last_id = report_log.read_high_water_mark(spark, log_path) or 0
-    rows, rejected = classified_pastes(model, pastes, categories, last_id)
+    state = report_log.read_state(spark, log_path)
+    rows, rejected = classified_pastes(model, pastes, categories, state.last_id)
     folder = new_output_dir(spark, "pasted_reports")
     rows.write.parquet(folder)
     stored = spark.read.parquet(folder)
-    report_log.append_reports(spark, stored.drop("paste_id"), log_path, last_id)
+    report_log.append_reports(spark, stored.drop("paste_id"), log_path, state)
     return stored, rejected
 
 
@@ -348,7 +305,7 @@ def classify_pastes_batch(spark: SparkSession, d: str) -> DataFrame:
     """Classifies every distinct pasted text and appends the admitted ones to the report log."""
     log_path = new_output_dir(spark, "report_log")
     report_log.start_log(spark, read_table(spark, d, "reports"), log_path)
-    stored, rejected = log_pastes(spark, category_model(spark, d), _distinct_pastes(spark, d), read_table(spark, d, "categories"), log_path)
+    stored, rejected = log_pastes(spark, load_category_model(spark)[0], _distinct_pastes(spark, d), read_table(spark, d, "categories"), log_path)
     rejected.write.parquet(f"{log_path}/rejected")
     return stored
 
@@ -358,10 +315,10 @@ def classify_report_texts(spark: SparkSession, d: str) -> DataFrame:
 
     Each run's counts are kept with the path of the model that made them, so that runs compare.
     """
-    path = category_model_path(spark, d)
+    model, path = load_category_model(spark)
     reports = read_table(spark, d, "reports").where(F.col("extracted_text").isNotNull())
     base = reports.select("id", "user_id", F.col("category").alias("stored"), "extracted_text")
-    scored = predict(load_model(spark, path), base, "id", "extracted_text", out="new")
+    scored = predict(model, base, "id", "extracted_text", out="new")
     changed = F.when(F.col("new").eqNullSafe(F.col("stored")), 0).otherwise(1)
     counts = scored.groupBy("user_id").agg(F.count(F.lit(1)).alias("reports"), F.sum(changed).cast("bigint").alias("changed"))
     folder = new_output_dir(spark, "category_changes")

@@ -3,20 +3,19 @@ document embeddings, its loss log and batched inference."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsort.operators import metrics, neural, sampling
 from docsort.plans.model_jobs import labelled_transcripts
-from docsort.session import new_output_dir
+from docsort.session import checkpoint_root, new_output_dir
 from docsort.sources.tables import read_table
 
 SEED = 42
 SEQUENCE_LENGTH = 256
 BATCH_SIZE = 16
 EPOCHS = (1, 2, 3)
-# L-BFGS iterations that make up one logged epoch of head training.
-ITERATIONS_PER_EPOCH = 10
+EMBEDDING_SIZE = 64
 
 
 def encode_fixed_length(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,81 +34,47 @@ def encode_fixed_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _embedding_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # a null label or vector, or a vector with a null in it, cannot be learned from
-    usable = F.col("label").isNotNull() & F.col("embedding").isNotNull() & ~F.exists("embedding", lambda v: v.isNull())
-    emb = read_table(spark, tables_dir, "embeddings").where(usable)
-    rows = emb.select("vec_id", "embedding", F.col("label").cast("string").alias("label_key"), "label")
-    split = sampling.stratified_split(rows, label="label_key", key="vec_id", seed=SEED)
-    # Labels are encoded 0..K-1 in ascending order; the label table has one row per label.
-    ids = rows.select("label").distinct().select(
-        "label", (F.dense_rank().over(Window.orderBy("label")) - 1).cast("int").alias("label_id")
-    )
-    return split.join(F.broadcast(ids), "label")
-
-
-def _fit_head(spark: SparkSession, tables_dir: str):
-    split = _embedding_split(spark, tables_dir).persist()
-    train = split.where(F.col("split") == "train")
-    model = neural.fit_softmax_head(train, "embedding", "label_id")
-    return split, model
-
-
-def fine_tune_embedding_head(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trains a softmax head on 80% of the embeddings and reports per-label results on the rest.
+def _train_head(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, neural.SoftmaxHead, str]:
+    """Trains a softmax head on four fifths of the usable embeddings and saves it with its labels and loss log.
 
-    Saves the head and its label list, and the per-epoch mean training loss.
+    Returns all usable rows with their ``split`` and ``label_id`` (labels in ascending order), the head, and the folder.
     """
-    split, model = _fit_head(spark, tables_dir)
-    test = split.where(F.col("split") == "test")
-    pred = model.transform(test.select(neural.array_to_vector("embedding").alias("features"), "label_id"))
-    names = split.select("label_id", "label").distinct()
-    pred = pred.select("label_id", F.col("prediction").cast("int").alias("predicted_id"))
-    pred = pred.join(F.broadcast(names), "label_id").join(
-        F.broadcast(names.select(F.col("label_id").alias("predicted_id"), F.col("label").alias("prediction"))), "predicted_id"
-    ).select("label", "prediction")
+    checkpoint_root(spark)
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    usable = F.col("label").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") == EMBEDDING_SIZE) & finite
+    rows = read_table(spark, tables_dir, "embeddings").where(usable).select("vec_id", "embedding", "label")
+    keys = rows.select("vec_id", F.col("label").cast("string").alias("label_key"))
+    split = sampling.stratified_split(keys, label="label_key", key="vec_id", seed=SEED).select("vec_id", "split")
+    labels = sampling.encode_labels(rows).checkpoint()
+    rows = rows.join(split, "vec_id").join(F.broadcast(labels), "label").checkpoint()
     folder = new_output_dir(spark, "embedding_head")
-    model.write().save(f"{folder}/head")
-    split.select("label").distinct().orderBy("label").write.parquet(f"{folder}/labels")
-    pred.write.parquet(f"{folder}/test_predictions")
-    loss_by_epoch_of(spark, tables_dir).write.parquet(f"{folder}/loss_by_epoch")
-    split.unpersist()
-    return metrics.class_report(spark.read.parquet(f"{folder}/test_predictions"))
-
-
-def batch_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-batch mean cross-entropy on the training rows after each epoch, with batches
-    of 16 reshuffled per epoch: the training log of the head."""
-    split = _embedding_split(spark, tables_dir).where(F.col("split") == "train").persist()
-    logs = []
-    for epoch in EPOCHS:
-        model = neural.fit_softmax_head(split, "embedding", "label_id", max_iter=ITERATIONS_PER_EPOCH * epoch)
-        scored = model.transform(split.select("vec_id", neural.array_to_vector("embedding").alias("features"), "label_id"))
-        losses = scored.select("vec_id", neural.cross_entropy("probability", "label_id").alias("loss"))
-        batches = sampling.assign_batches(split.select(F.col("vec_id").alias("row_id")), BATCH_SIZE, (epoch,), SEED)
-        joined = losses.join(batches.withColumnRenamed("row_id", "vec_id"), "vec_id")
-        logs.append(joined.groupBy("epoch", "batch").agg(F.avg("loss").alias("loss")))
-    out = logs[0]
-    for part in logs[1:]:
-        out = out.unionByName(part)
-    return out
+    train = rows.where("split = 'train'").select(F.col("vec_id").alias("row_id"), F.col("embedding").alias("features"), "label_id")
+    head = neural.train_softmax_head(train, labels.count(), f"{folder}/log", EPOCHS, BATCH_SIZE, seed=SEED)
+    weights = [(i, [float(w) for w in row], float(bias)) for i, (row, bias) in enumerate(zip(head.W, head.b))]
+    head_rows = spark.createDataFrame(weights, "label_id int, weights array<double>, bias double")
+    labels.join(head_rows, "label_id").write.parquet(f"{folder}/head")
+    return rows, head, folder
 
 
-def loss_by_epoch_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = batch_losses(spark, tables_dir)
-    return log.groupBy("epoch").agg(F.avg("loss").alias("mean_loss"), F.count(F.lit(1)).alias("batches"))
+def fine_tune_embedding_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains a softmax head on four fifths of the embeddings and reports per-label results on the rest."""
+    rows, head, folder = _train_head(spark, tables_dir)
+    scored = neural.batch_logits(rows.where("split = 'test'"), head.W, head.b, "embedding", BATCH_SIZE)
+    names = rows.select(F.col("label_id").alias("prediction"), F.col("label").alias("predicted")).distinct()
+    scored = scored.join(F.broadcast(names), "prediction").select("vec_id", "label", F.col("predicted").alias("prediction"))
+    scored.write.parquet(f"{folder}/test_predictions")
+    return metrics.class_report(spark.read.parquet(f"{folder}/test_predictions"))
 
 
 def loss_by_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unweighted mean of the logged batch losses of each training epoch of the head."""
-    return loss_by_epoch_of(spark, tables_dir)
+    """Batches and unweighted mean of their losses for each epoch that trains the head."""
+    _, _, folder = _train_head(spark, tables_dir)
+    losses = spark.read.parquet(f"{folder}/log/losses")
+    return losses.groupBy("epoch").agg(F.count(F.lit(1)).alias("batches"), F.avg("loss").alias("mean_loss"))
 
 
 def batch_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logits and arg-max class of every embedding, in batches of 16, with the fitted head."""
-    split, model = _fit_head(spark, tables_dir)
-    W, b = neural.head_arrays(model)
-    emb = read_table(spark, tables_dir, "embeddings")
-    out = neural.batch_logits(emb, W, b, "embedding", BATCH_SIZE).select("vec_id", "logits", "prediction")
-    split.unpersist()
-    return out
+    """Logits and arg-max class of every embedding, in batches of 16, with the trained head."""
+    _, head, _ = _train_head(spark, tables_dir)
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return neural.batch_logits(embeddings, head.W, head.b, "embedding", BATCH_SIZE).select("vec_id", "logits", "prediction")

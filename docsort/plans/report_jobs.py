@@ -50,7 +50,7 @@ def assign_report_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids.select("paste_id", "id").write.parquet(f"{folder}/ids")
     stored = spark.read.parquet(f"{folder}/ids")
     top = stored.agg(F.max("id")).first()[0]
-    report_log.save_high_water_mark(spark, folder, max(last_id, top or last_id))
+    report_log.reserve_ids(spark, folder, max(last_id, top or last_id))
     return stored
 
 

@@ -1,10 +1,8 @@
 import os
-from datetime import datetime
 
 from pyspark.sql.types import StructType
 
 from docsort.operators import corpus, sampling
-from docsort.sources import report_log
 from docsort.sources.csv import read_corpus_csv, read_labeled_tsv, write_corpus_csv
 from docsort.sources.files import create_tables, scan_documents
 from docsort.operators.textmodel import TextModel, VectorizerSettings, load_model, predict, save_model
@@ -80,15 +78,3 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert sorted(r.raw_record.strip() for r in bad.collect()) == sorted(
         ['"x","","blank id"', '"x","NA","two, or ""more"""', ",no id"]
     )
-
-
-def test_deleted_newest_report_keeps_its_id(spark, tmp_path):
-    at = datetime(2026, 1, 1)
-    row = (7, 1, "f", "t", "c", 50.0, "[]", at)
-    kind = "id long, user_id long, filename string, extracted_text string, category string, confidence double, keywords string, created_at timestamp_ntz"
-    stored = spark.createDataFrame([row, (9, *row[1:])], kind)
-    assert report_log.read_high_water_mark(spark, str(tmp_path / "log")) is None
-    report_log.start_log(spark, stored, str(tmp_path / "log"))
-    report_log.delete_from_log(spark, str(tmp_path / "log"), stored.where("id = 9"), str(tmp_path / "after"))
-    assert [r.id for r in spark.read.parquet(str(tmp_path / "after" / "reports")).collect()] == [7]
-    assert report_log.read_high_water_mark(spark, str(tmp_path / "after")) == 9
