@@ -119,22 +119,25 @@ class _Numbers(dict):
 
 
 def encode(
-    documents: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids", decoded: str | None = None
+    documents: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids", decoded: str | None = None,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Adds the token ids of each text, as little-endian unsigned 32-bit integers in one binary value.
 
-    With ``decoded``, a column of that name holds the bytes that the ids decode to. All other columns stay; both names must be new.
+    With ``decoded``, a column of that name holds the bytes that the ids decode to. All other columns stay, but the text only with
+    ``keep_text``: without it no text moves beyond the first step. Both names must be new.
     A null or empty text has no ids, equal texts have equal ids.
     """
     codes, words = free_names(documents, "word_codes", "new_words")
     added = [ids, decoded] if decoded else [ids]
     nested, rank_map = T.ArrayType(T.ArrayType(T.IntegerType())), RankMap(ranks)
+    kept = [name for name in documents.columns if keep_text or name != text]
 
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Codes the words; a new word goes along once, as its bytes, or as ids below zero if it is long."""
         split, numbers, library = regex.compile(SPLIT_PATTERN).findall, _Numbers(), None
         for batch in batches:
-            coded, new = [], []
+            coded, new, ends = [], [], [0]  # each row carries the words that it is the first to have
             for value in batch.column(text).to_pylist():
                 found = split(value or "")
                 coded.append(np.fromiter(map(numbers.__getitem__, found), "<i4", len(found)).tobytes())
@@ -147,11 +150,10 @@ def encode(
                         symbols = [-1 - token for token in library.encode_ordinary(word)]
                     new.append(symbols)
                 numbers.new.clear()
-            sizes = np.full(len(batch) + 1, len(new), np.int32)
-            sizes[:1] = 0  # the first row of a batch carries all its new words
-            listed = pa.ListArray.from_arrays(pa.array(sizes), pa.array(new, pa.list_(pa.int32())))
+                ends.append(len(new))
+            listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(new, pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(coded, pa.binary()), listed], [*batch.schema.names, codes, words]
+                [*map(batch.column, kept), pa.array(coded, pa.binary()), listed], [*kept, codes, words]
             )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +173,8 @@ def encode(
                 columns.append(pa.array([decode(value, pieces) for value in out], pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-2], *added])
 
-    numbered = T.StructType([*documents.schema.fields, T.StructField(codes, T.BinaryType()), T.StructField(words, nested)])
+    fields = [documents.schema[name] for name in kept]
+    numbered = T.StructType([*fields, T.StructField(codes, T.BinaryType()), T.StructField(words, nested)])
     merged = documents.mapInArrow(number_words, numbered).withColumn(
         words,
         F.transform(
@@ -179,7 +182,7 @@ def encode(
         ),
     )
     return merged.mapInArrow(
-        look_up, T.StructType([*documents.schema.fields, *(T.StructField(name, T.BinaryType()) for name in added)])
+        look_up, T.StructType([*fields, *(T.StructField(name, T.BinaryType()) for name in added)])
     )
 
 

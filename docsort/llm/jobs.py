@@ -108,7 +108,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of each document's ids and of the text decoded from them."""
     documents, ranks = read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer_ranks()
-    encoded = byte_bpe.encode(documents, ranks, ids="ids", decoded="decoded")
+    encoded = byte_bpe.encode(documents, ranks, ids="ids", decoded="decoded", keep_text=False)
     return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
@@ -191,6 +191,7 @@ def hide_personal_data(spark: SparkSession, documents: DataFrame, tables_dir: st
 
 def encode_tokens(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of each document, as little-endian unsigned 32-bit integers, and their number."""
-    encoded = byte_bpe.encode(documents.select("doc_id", "lang", "source", "text"), tokenizer_ranks(), ids="token_ids")
+    columns = documents.select("doc_id", "lang", "source", "text")
+    encoded = byte_bpe.encode(columns, tokenizer_ranks(), ids="token_ids", keep_text=False)
     n_tokens = (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens")
     return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids")
