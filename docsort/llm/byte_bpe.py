@@ -18,7 +18,7 @@ import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from docsort.llm.frames import free_names, let
+from docsort.llm.frames import free_names, let, small_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The fold takes time with the square of a word's length; longer words go to the tiktoken library instead.
@@ -136,7 +136,7 @@ def encode(
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Codes the words; a new word goes along once, as its bytes, or as ids below zero if it is long."""
         split, numbers, library = regex.compile(SPLIT_PATTERN).findall, _Numbers(), None
-        for batch in batches:
+        for batch in small_batches(batches):
             coded, new, ends = [], [], [0]  # each row carries the words that it is the first to have
             for value in batch.column(text).to_pylist():
                 found = split(value or "")
@@ -159,7 +159,7 @@ def encode(
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table: list[bytes] = []
         pieces = token_pieces(ranks) if decoded else []
-        for batch in batches:
+        for batch in small_batches(batches):
             merged = batch.column(words).flatten()
             flat = merged.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
             ends = np.cumsum(np.r_[0, merged.value_lengths().to_numpy(zero_copy_only=False)]) * 4
