@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import io
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docsort.sources.csv_records import read_records
 from docsort.sources.tables import literal_frame
 
+# Different headers that the files of one corpus may have.
+MAX_LAYOUTS = 1_000
+
 # Values that stand for a missing field in CSV corpora (besides the empty field).
 CSV_NA_VALUES = (
     "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A", "#NA", "-NaN", "-nan",
@@ -25,21 +30,13 @@ def _nullify(c: str, markers: Sequence[str]):
     return F.when((v == "") | v.isin(list(markers)), F.lit(None)).otherwise(v)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The CSV files of a folder (or the one file), grouped by their column names. Only first lines are read."""
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for file in sorted(spark.read.format("binaryFile").load(path).inputFiles()):
-        target = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
-        stream = target.getFileSystem(conf).open(target)
-        try:
-            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
-        finally:
-            stream.close()
-        if line is not None:  # an empty file has no rows
-            names = next(csv.reader([line.removeprefix("\ufeff")]), [])
-            groups.setdefault(tuple(names), []).append(file)
-    return groups
+def _csv_fields(record: str, schema: T.StructType):
+    """One record parsed by a schema that ends with a column for what does not parse."""
+    options = {
+        "quote": '"', "escape": '"', "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+        "nullValue": "\u0000never\u0000", "emptyValue": "", "maxCharsPerColumn": "-1", "columnNameOfCorruptRecord": schema.names[-1],
+    }
+    return F.from_csv(record, schema.simpleString(), options)
 
 
 def read_corpus_csv(
@@ -47,46 +44,41 @@ def read_corpus_csv(
 ) -> tuple[DataFrame, DataFrame]:
     """Reads headered, quoted CSV with an explicit schema; returns (rows, quarantine).
 
-    Quoted fields keep commas, doubled quotes and newlines; string values are kept
-    byte for byte (no trimming) except that empty fields and missing-value markers
-    become null. Columns are found by name in each file's own header, so files may
-    carry extra columns and any order. A record goes to the quarantine, with its
-    raw text, if a field of another type is missing or does not parse.
+    Large files are read by many tasks, compressed ones by one each. Quoted fields keep
+    commas, doubled quotes and newlines; string values are kept byte for byte (no
+    trimming) except that empty fields and missing-value markers become null. Columns
+    are found by name in each file's own header, so files may carry extra columns and
+    any order. A record goes to the quarantine, with its raw text, if a field of another
+    type is missing or does not parse.
     """
-    wanted = {f.name: f for f in schema.fields}
+    records = read_records(spark, path)
+    # a blank first line is no header, but nor is it usual: such a file has none and is an error below
+    headers = records.where("first").select("file", F.regexp_replace("record", "^\ufeff", "").alias("header"))
+    layouts = [row.header for row in headers.select("header").distinct().limit(MAX_LAYOUTS + 1).collect()]
+    if len(layouts) > MAX_LAYOUTS:
+        raise ValueError(f"more than {MAX_LAYOUTS} different headers under {path}")
+    if len(layouts) > 1:
+        records = records.join(headers, "file")
     typed = [f.name for f in schema.fields if not isinstance(f.dataType, T.StringType)]
     good, bad = [], []
-    for names, files in _files_by_header(spark, path).items():
-        missing = [name for name in wanted if name not in names]
+    for layout in layouts:
+        names = next(csv.reader(io.StringIO(layout)), [])
+        missing = [f.name for f in schema.fields if f.name not in names]
         if missing:
-            raise ValueError(f"{files[0]} has no column {', '.join(missing)}")
+            raise ValueError(f"a file under {path} has no column {', '.join(missing)}")
         fields = [
-            wanted[name] if name in wanted and names.index(name) == i else T.StructField(f"_column{i}", T.StringType())
+            T.StructField(f"_{i}", schema[name].dataType if name in schema.names and names.index(name) == i else T.StringType())
             for i, name in enumerate(names)
         ]
-        raw = (
-            spark.read.option("header", True)
-            .option("multiLine", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "\u0000never\u0000")
-            .option("emptyValue", "")
-            .option("columnNameOfCorruptRecord", "_corrupt_record")
-            .schema(T.StructType([*fields, T.StructField("_corrupt_record", T.StringType())]))
-            .csv(files)
-        )
-        parsed = F.col("_corrupt_record").isNull()
+        own = records.where(~F.col("first") & (F.col("header") == layout if len(layouts) > 1 else F.lit(True)))
+        parsed = own.withColumn("_row", _csv_fields("record", T.StructType([*fields, T.StructField("_corrupt", T.StringType())])))
+        columns = {name: F.col(f"_row._{names.index(name)}") for name in schema.names}
+        sound = F.col("_row._corrupt").isNull()
         for name in typed:
-            parsed = parsed & F.col(name).isNotNull()
-        good.append(raw.where(parsed).select(*[F.col(n) if n in typed else _nullify(n, na_values).alias(n) for n in wanted]))
-        # Spark keeps no text of a record whose typed field is empty without quotes; it is written out again
-        again = F.to_csv(F.struct(*[F.col(f.name) for f in fields]), {"escape": '"'})
-        bad.append(
-            raw.where(~parsed).select(F.col("_metadata.file_path").alias("_file"), F.coalesce("_corrupt_record", again).alias("raw_record"))
-        )
+            sound = sound & columns[name].isNotNull()
+        flat = parsed.where(sound).select(*[column.alias(name) for name, column in columns.items()])
+        good.append(flat.select(*[F.col(n) if n in typed else _nullify(n, na_values).alias(n) for n in schema.names]))
+        bad.append(parsed.where(~sound).select(F.col("file").alias("_file"), F.col("record").alias("raw_record")))
     if not good:
         return spark.createDataFrame([], schema), spark.createDataFrame([], "_file string, raw_record string")
     return reduce(DataFrame.unionByName, good), reduce(DataFrame.unionByName, bad)
