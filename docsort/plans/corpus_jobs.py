@@ -1,7 +1,7 @@
 """Named jobs over a folder of tables: corpus profiling and text preparation.
 
 Each function takes ``(spark, tables_dir)``, reads the tables it needs from that
-folder and returns a DataFrame; nothing is collected.
+folder and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from docsort.functions.text import combine_text, letters_only, split_words, strip_text, tokenize
 from docsort.operators import corpus, profile
 from docsort.operators import features as FT
+from docsort.operators.duplicates import copy_groups
+from docsort.session import new_output_dir
 from docsort.sources.tables import read_table, small_list
 
 # Default parameters of the jobs below.
@@ -143,6 +145,19 @@ def clean_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus.clean_text(t, "transcription", stops, lex).select("row_id", "clean_text")
 
 
+def corpus_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact and near copies among all transcriptions, grouped so that a split can keep copies together.
+
+    The total of each kind is saved beside the groups.
+    """
+    transcripts = read_table(spark, tables_dir, "transcripts").select("row_id", "transcription")
+    folder = new_output_dir(spark, "corpus_duplicates")
+    copy_groups(transcripts, "row_id", "transcription").write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    groups.groupBy("kind").agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{folder}/totals")
+    return groups
+
+
 # Reference SQL (DuckDB dialect) for the jobs above, over views named after the tables.
 # Outer white space as Python's str.strip() sees it: tab..CR, U+001C..U+001F, U+0085 and
 # the Unicode separators (which include the space).
