@@ -34,6 +34,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +53,12 @@ NNZ_PER_PARTITION = 500_000
 class SvmSettings:
     """Solver settings. ``max_iter`` bounds Newton iterations; training stops once each
     class's gradient norm is below ``tol`` times its starting norm or below ``abs_tol``
-    (the distance to the optimum is at most the gradient norm)."""
+    (the distance to the optimum is at most the gradient norm). The hinge loss is
+    fitted by MLlib, which takes ``tol`` for the change of the objective."""
 
     C: float = 1.0
     max_iter: int = 100
+    loss: str = "squared_hinge"  # or "hinge"
     tol: float = 1e-4
     abs_tol: float = 0.0
     max_cg: int = 250
@@ -379,6 +383,40 @@ def _pcg(passes: _Passes, near: _SampleCurvature, W, G, todo, tol, max_cg) -> np
     return X
 
 
+def fit_hinge(
+    vectors: DataFrame, n_features: int, n_classes: int, class_weights: np.ndarray, settings: SvmSettings = SvmSettings(loss="hinge")
+) -> np.ndarray:
+    """Fits the same models with the plain hinge loss ``c_i * max(0, 1 - y_i (w . x_i + b))``, one MLlib ``LinearSVC`` for each.
+
+    Costs and result are those of ``fit_squared_hinge``, but the intercept is not regularised.
+    """
+    binary = n_classes == 2
+    to_vector = F.udf(lambda indices, values: Vectors.sparse(n_features, indices, values), VectorUDT())
+    checkpoint_root(vectors.sparkSession)
+    rows = vectors.select("label_id", to_vector("indices", "values").alias("features")).checkpoint()
+    weights = F.array(*[F.lit(float(w)) for w in class_weights])
+    columns = []
+    for k in [1] if binary else range(n_classes):
+        own = (F.col("label_id") == k).cast("double")
+        cost = weights[F.col("label_id")] if binary else F.when(F.col("label_id") == k, float(class_weights[k])).otherwise(1.0)
+        labelled = rows.select("features", own.alias("label"), cost.alias("cost"))
+        # MLlib divides the loss by the sum of the weights
+        strength = 1.0 / (settings.C * labelled.agg(F.sum("cost")).first()[0])
+        tolerance = max(settings.tol, 1e-12)
+        model = LinearSVC(weightCol="cost", regParam=strength, maxIter=settings.max_iter, tol=tolerance, standardization=False).fit(labelled)
+        columns.append(np.append(model.coefficients.toArray(), model.intercept))
+    W = np.stack(columns, axis=1)
+    return np.hstack([-W, W]) if binary else W
+
+
+def fit_svm(vectors: DataFrame, n_features: int, n_classes: int, class_weights: np.ndarray, settings: SvmSettings) -> np.ndarray:
+    """Fits the one-vs-rest models with the loss that the settings name."""
+    fits = {"squared_hinge": fit_squared_hinge, "hinge": fit_hinge}
+    if settings.loss not in fits:
+        raise ValueError(f"loss must be one of {', '.join(fits)}")
+    return fits[settings.loss](vectors, n_features, n_classes, class_weights, settings)
+
+
 def balanced_weights(counts: np.ndarray) -> np.ndarray:
     """Balanced class weights N / (K * n_k)."""
     counts = np.asarray(counts, dtype=np.float64)

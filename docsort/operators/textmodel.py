@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from docsort.operators import features as FT
 from docsort.operators.ranking import bounded_broadcast
-from docsort.operators.svm import SvmSettings, balanced_weights, fit_squared_hinge
+from docsort.operators.svm import SvmSettings, balanced_weights, fit_svm
 from docsort.session import checkpoint_root
 from docsort.sources.tables import literal_frame
 
@@ -67,7 +67,7 @@ def fit_text_classifier(
     text: str = "text",
     label: str = "label",
 ) -> TextModel:
-    """Fits vocabulary, idf and a balanced one-vs-rest squared-hinge SVM on ``train``.
+    """Fits vocabulary, idf and a balanced one-vs-rest SVM on ``train``.
 
     Every training row counts in N and in the class weights, including rows
     with no vocabulary term (they train the intercepts).
@@ -99,7 +99,7 @@ def fit_text_classifier(
     labelled = keys.join(vectors, key, "left").select(
         "label_id", F.coalesce("indices", empty_i).alias("indices"), F.coalesce("values", empty_v).alias("values")
     )
-    W = fit_squared_hinge(labelled, n_features, len(labels), balanced_weights([c[1] for c in counts]), svm)
+    W = fit_svm(labelled, n_features, len(labels), balanced_weights([c[1] for c in counts]), svm)
     return _model_from_weights(spark, W, labels, vocab, vectorizer)
 
 

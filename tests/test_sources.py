@@ -37,9 +37,15 @@ def test_scan_documents_and_create_tables(spark, tmp_path):
     (folder / "big.png").write_bytes(b"x" * 100)
     files = {os.path.basename(r.path): r.length for r in scan_documents(spark, str(folder), max_bytes=50).collect()}
     assert files == {"a.pdf": 19}
-    paths = create_tables(spark, str(tmp_path / "db"))
-    assert spark.read.parquet(paths["reports"]).count() == 0
-    create_tables(spark, str(tmp_path / "db"))
+    spark.sql(f"CREATE DATABASE clinic LOCATION '{tmp_path}/clinic'")
+    try:
+        tables = create_tables(spark, str(tmp_path / "db"), "clinic")
+        spark.sql(f"INSERT INTO {tables['users']} VALUES (1, 'Ann', 'a@b.c', TIMESTAMP_NTZ '2026-01-01 00:00:00')")  # made up
+        assert create_tables(spark, str(tmp_path / "elsewhere"), "clinic") == tables
+        found = spark.sql(f"SELECT u.id, r.id AS report FROM {tables['users']} u LEFT JOIN {tables['reports']} r ON r.user_id = u.id")
+        assert found.collect() == [(1, None)]
+    finally:
+        spark.sql("DROP DATABASE clinic CASCADE")
 
 
 def test_seed_examples_and_label_decoding(spark):

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from docsort.operators.svm import SvmSettings, balanced_weights, fit_squared_hinge
+from docsort.operators.svm import SvmSettings, balanced_weights, fit_squared_hinge, fit_svm
 from docsort.operators.textmodel import softmax_confidence
 
 EXACT = SvmSettings(C=1.0, max_iter=100, tol=0.0, abs_tol=1e-10)
@@ -75,3 +75,26 @@ def test_confidence_goldens(spark):
     rows = [([2.0, 1.0, 0.0],), ([0.0, 0.0, 0.0],), ([1000.0, 0.0, 0.0],), ([16 / 27, -20 / 27, -20 / 27],)]
     df = spark.createDataFrame(rows, "s array<double>")
     assert [r[0] for r in df.select(softmax_confidence("s")).collect()] == [66.5, 33.3, 100.0, 65.5]
+
+
+def test_hinge_loss_reaches_the_least_objective(spark):
+    rng = np.random.default_rng(6)
+    X = rng.normal(size=(60, 3))
+    lab = rng.integers(0, 3, 60)
+    rows = [(int(k), [0, 1, 2], x.tolist()) for k, x in zip(lab, X)]
+    weights = balanced_weights(np.bincount(lab))
+    W = fit_svm(_vectors(spark, rows), 3, 3, weights, SvmSettings(C=0.5, max_iter=300, tol=1e-10, loss="hinge"))
+
+    def objective(w, k):
+        y, c = np.where(lab == k, 1.0, -1.0), 0.5 * np.where(lab == k, weights[k], 1.0)
+        return 0.5 * w[:3] @ w[:3] + (c * np.maximum(0, 1 - y * (X @ w[:3] + w[3]))).sum()
+
+    for k in range(3):
+        best = objective(W[:, k], k)
+        for scale in (0.3, 0.03, 0.003):  # the objective is convex: no better point nearby, none at all
+            assert all(objective(W[:, k] + scale * step, k) > best - 1e-3 for step in rng.normal(size=(200, 4)))
+
+
+def test_an_unknown_loss_is_an_error(spark):
+    with pytest.raises(ValueError, match="squared_hinge"):
+        fit_svm(_vectors(spark, [(0, [0], [1.0])]), 1, 2, np.ones(2), SvmSettings(loss="log"))

@@ -43,7 +43,7 @@ def test_category_model_report_matches_the_quotas_and_scoring_never_trains(spark
     def train(*_, **__):
         raise AssertionError("a scoring job trains")
 
-    monkeypatch.setattr(textmodel, "fit_squared_hinge", train)
+    monkeypatch.setattr(textmodel, "fit_svm", train)
     spark.conf.unset(category_jobs.MODEL_SETTING)
     with pytest.raises(ValueError, match="category_model_report"):
         model_jobs.score_documents(spark, tables)
