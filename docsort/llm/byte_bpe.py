@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding.
 
 Encoding folds ranked merges over the byte arrays of distinct words with Spark's higher-order functions and a
-literal rank map. Each task numbers the words of its documents as they first appear, so a word is merged once in a
-task however often it occurs there, nothing is shuffled, and a task's memory follows its own input partition.
+literal rank map. Each task numbers the words of its documents as they first appear, so a word is merged once for
+all its occurrences and nothing is shuffled. After a bounded number of words a task forgets them and starts anew.
 Decoding concatenates the binary pieces of the token ids.
 """
 
@@ -24,6 +24,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: The fold takes time with the square of a word's length; longer words go to the tiktoken library instead.
 LONGEST_FOLDED = 96
 CELLS = 1 << 19
+#: Distinct words that a task remembers. Both steps forget them before the same document.
+MOST_WORDS = 100_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -139,6 +141,8 @@ def encode(
         for batch in small_batches(batches):
             coded, new, ends = [], [], [0]  # each row carries the words that it is the first to have
             for value in batch.column(text).to_pylist():
+                if len(numbers) > MOST_WORDS:
+                    numbers.clear()
                 found = split(value or "")
                 coded.append(np.fromiter(map(numbers.__getitem__, found), "<i4", len(found)).tobytes())
                 for word in numbers.new:
@@ -155,6 +159,7 @@ def encode(
             yield pa.RecordBatch.from_arrays(
                 [*map(batch.column, kept), pa.array(coded, pa.binary()), listed], [*kept, codes, words]
             )
+        pa.default_memory_pool().release_unused()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table: list[bytes] = []
@@ -162,16 +167,19 @@ def encode(
         for batch in small_batches(batches):
             merged = batch.column(words).flatten()
             flat = merged.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
-            ends = np.cumsum(np.r_[0, merged.value_lengths().to_numpy(zero_copy_only=False)]) * 4
-            table.extend(flat[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True))
-            out = [
-                b"".join(map(table.__getitem__, np.frombuffer(coded, "<i4").tolist()))
-                for coded in batch.column(codes).to_pylist()
-            ]
+            ends = (np.cumsum(np.r_[0, merged.value_lengths().to_numpy(zero_copy_only=False)]) * 4).tolist()
+            out, at = [], 0
+            for coded, new in zip(batch.column(codes).to_pylist(), batch.column(words).value_lengths().to_pylist(), strict=True):
+                if len(table) > MOST_WORDS:
+                    table.clear()
+                table.extend(flat[ends[i] : ends[i + 1]] for i in range(at, at + new))
+                at += new
+                out.append(b"".join(map(table.__getitem__, np.frombuffer(coded, "<i4").tolist())))
             columns = [*batch.columns[:-2], pa.array(out, pa.binary())]
             if decoded:
                 columns.append(pa.array([decode(value, pieces) for value in out], pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-2], *added])
+        pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
 
     fields = [documents.schema[name] for name in kept]
     numbered = T.StructType([*fields, T.StructField(codes, T.BinaryType()), T.StructField(words, nested)])

@@ -262,3 +262,23 @@ def test_odd_and_empty_tables(spark):
     assert quality_model.score(docs, quality_model.train([], [])).where("score = 0.5").count() == len(ODD)
     assert suffix_dedup.remove_repeats(none).count() == simhash.near_duplicate_groups(none, 3, 3).count() == 0
     assert personal_data.redact_texts(none, personal_data.learn(none)).count() == 0
+
+
+def test_bpe_forgets_words_without_losing_any(spark, monkeypatch):
+    ranks = jobs.tokenizer_ranks()
+    library = tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = [f"word{i % 7} other{i % 5} more{i}" for i in range(40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    monkeypatch.setattr(byte_bpe, "MOST_WORDS", 6)
+    encode = byte_bpe.encode(rows, ranks, decoded="decoded", keep_text=False)
+    for row in encode.collect():
+        assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(texts[row.doc_id])
+        assert row.decoded.decode() == texts[row.doc_id]
+
+
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # made-up contact data
+    texts = ["mail a@b.co or c.d@e.org now", "ring +49 30 1234567 or +1 (555) 010-9999", "host 10.0.0.1, 300.1.1.1", None, "none", "pay 4111 1111 1111 1111"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.find_personal_data(spark, str(tmp_path)).orderBy("doc_id").select("n_email", "n_ip", "n_card", "n_phone").collect()
+    assert [tuple(row) for row in rows] == [(2, 0, 0, 0), (0, 0, 0, 2), (0, 1, 0, 0), (0, 0, 0, 0), (0, 0, 0, 0), (0, 0, 1, 0)]
