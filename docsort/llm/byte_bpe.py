@@ -2,7 +2,8 @@
 
 Encoding folds ranked merges over the byte arrays of distinct words with Spark's higher-order functions and a
 literal rank map. Each task numbers the words of its documents as they first appear, so a word is merged once for
-all its occurrences and nothing is shuffled. After a bounded number of words a task forgets them and starts anew.
+all its occurrences and nothing is shuffled. After a bounded number of words a task forgets those that it met last and goes on:
+the words met first are mostly the common ones.
 Decoding concatenates the binary pieces of the token ids.
 """
 
@@ -119,19 +120,26 @@ class _Numbers(dict):
         self.new.append(word)
         return self.setdefault(word, len(self))
 
+    def forget(self, kept: int) -> None:
+        """Forgets all words but the first ones."""
+        while len(self) > kept:
+            self.popitem()
+
 
 def encode(
     documents: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids", decoded: str | None = None,
-    keep_text: bool = True,
+    keep_text: bool = True, most_words: int = MOST_WORDS,
 ) -> DataFrame:
     """Adds the token ids of each text, as little-endian unsigned 32-bit integers in one binary value.
 
     With ``decoded``, a column of that name holds the bytes that the ids decode to. All other columns stay, but the text only with
-    ``keep_text``: without it no text moves beyond the first step. Both names must be new.
+    ``keep_text``: without it no text moves beyond the first step. Both names must be new. A task that remembers more than
+    ``most_words`` distinct words forgets all but the first three quarters.
     A null or empty text has no ids, equal texts have equal ids.
     """
     codes, words = free_names(documents, "word_codes", "new_words")
     added = [ids, decoded] if decoded else [ids]
+    kept_words = most_words * 3 // 4
     nested, rank_map = T.ArrayType(T.ArrayType(T.IntegerType())), RankMap(ranks)
     kept = [name for name in documents.columns if keep_text or name != text]
 
@@ -141,8 +149,8 @@ def encode(
         for batch in small_batches(batches):
             coded, new, ends = [], [], [0]  # each row carries the words that it is the first to have
             for value in batch.column(text).to_pylist():
-                if len(numbers) > MOST_WORDS:
-                    numbers.clear()
+                if len(numbers) > most_words:
+                    numbers.forget(kept_words)
                 found = split(value or "")
                 coded.append(np.fromiter(map(numbers.__getitem__, found), "<i4", len(found)).tobytes())
                 for word in numbers.new:
@@ -170,8 +178,8 @@ def encode(
             ends = (np.cumsum(np.r_[0, merged.value_lengths().to_numpy(zero_copy_only=False)]) * 4).tolist()
             out, at = [], 0
             for coded, new in zip(batch.column(codes).to_pylist(), batch.column(words).value_lengths().to_pylist(), strict=True):
-                if len(table) > MOST_WORDS:
-                    table.clear()
+                if len(table) > most_words:
+                    del table[kept_words:]
                 table.extend(flat[ends[i] : ends[i + 1]] for i in range(at, at + new))
                 at += new
                 out.append(b"".join(map(table.__getitem__, np.frombuffer(coded, "<i4").tolist())))

@@ -264,13 +264,12 @@ def test_odd_and_empty_tables(spark):
     assert personal_data.redact_texts(none, personal_data.learn(none)).count() == 0
 
 
-def test_bpe_forgets_words_without_losing_any(spark, monkeypatch):
+def test_bpe_forgets_words_without_losing_any(spark):
     ranks = jobs.tokenizer_ranks()
     library = tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = [f"word{i % 7} other{i % 5} more{i}" for i in range(40)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
-    monkeypatch.setattr(byte_bpe, "MOST_WORDS", 6)
-    encode = byte_bpe.encode(rows, ranks, decoded="decoded", keep_text=False)
+    encode = byte_bpe.encode(rows, ranks, decoded="decoded", keep_text=False, most_words=6)
     for row in encode.collect():
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(texts[row.doc_id])
         assert row.decoded.decode() == texts[row.doc_id]
