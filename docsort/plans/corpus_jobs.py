@@ -13,6 +13,7 @@ from docsort.functions.text import combine_text, letters_only, split_words, stri
 from docsort.operators import corpus, profile
 from docsort.operators import features as FT
 from docsort.operators.duplicates import copy_groups
+from docsort.operators.keywords import distinctive_words
 from docsort.session import new_output_dir
 from docsort.sources.tables import read_table, small_list
 
@@ -158,6 +159,17 @@ def corpus_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups
 
 
+def suggest_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each category's transcripts apart, and whether its hand-written keyword list has them."""
+    categories = read_table(spark, tables_dir, "categories").select("category", "keywords")
+    rows = read_table(spark, tables_dir, "transcripts").where("transcription is not null")
+    rows = rows.select("transcription", strip_text("medical_specialty").alias("category")).join(categories, "category", "left_semi")
+    words = distinctive_words(rows, "transcription", "category", read_table(spark, tables_dir, "stop_words"))
+    listed = categories.select(F.col("category").alias("label"), "keywords")
+    found = F.coalesce(F.array_contains("keywords", F.col("keyword")), F.lit(False))
+    return words.join(listed, "label").select(F.col("label").alias("category"), "position", "keyword", "score", found.alias("listed"))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above, over views named after the tables.
 # Outer white space as Python's str.strip() sees it: tab..CR, U+001C..U+001F, U+0085 and
 # the Unicode separators (which include the space).
@@ -262,6 +274,23 @@ SELECT row_id, CASE WHEN transcription IS NULL THEN NULL
 FROM transcripts
 """
 
+SUGGEST_KEYWORDS_SQL = rf"""
+WITH t AS (
+  SELECT row_id, regexp_replace(medical_specialty, '{STRIP_SQL_PATTERN}', '', 'g') AS category,
+         list_distinct(regexp_extract_all(lower(transcription), '[\p{{L}}\p{{N}}_]{{2,}}')) AS words
+  FROM transcripts WHERE transcription IS NOT NULL),
+r AS (SELECT * FROM t WHERE category IN (SELECT category FROM categories)),
+w AS (SELECT category, word, count(*) AS n FROM (SELECT category, unnest(words) AS word FROM r)
+      WHERE word NOT IN (SELECT word FROM stop_words) GROUP BY category, word),
+s AS (SELECT category, count(*) AS size, (SELECT count(*) FROM r) AS total FROM r GROUP BY category),
+a AS (SELECT category, word, n / size AS own, (sum(n) OVER (PARTITION BY word) - n) / nullif(total - size, 0) AS other
+      FROM w JOIN s USING (category)),
+p AS (SELECT category, word, round(own - coalesce(other, 0), 6) AS score FROM a),
+k AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY score DESC, word) AS position FROM p WHERE score > 0)
+SELECT category, position::INTEGER AS position, word AS keyword, score, coalesce(list_contains(c.keywords, word), false) AS listed
+FROM k JOIN categories c USING (category) WHERE position <= 10
+"""
+
 _WS_CLASS_SQL = r"\t-\r\x1c-\x1f\x{85}\pZ"
 
 LEMMATIZE_SQL = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docsort.functions.text import minute_number
 from docsort.operators import reports
+from docsort.operators.report_audit import audit_reports
 from docsort.operators.sampling import assign_ids
 from docsort.session import new_output_dir
 from docsort.sources import report_log
@@ -54,6 +55,12 @@ def assign_report_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
+def audit_report_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every problem of every stored report: unknown owners and categories, impossible confidences, texts and keywords."""
+    stored, users, categories = (read_table(spark, tables_dir, name) for name in ("reports", "app_users", "categories"))
+    return audit_reports(stored, users, categories)
+
+
 # Reference SQL (DuckDB dialect) for the jobs above, over views named after the tables.
 _STRIP = r"regexp_replace({}, '^[\t-\r\x1c-\x1f\x{{85}}\pZ]+|[\t-\r\x1c-\x1f\x{{85}}\pZ]+$', '', 'g')"
 
@@ -89,3 +96,21 @@ ASSIGN_REPORT_IDS_SQL = """
 WITH p AS (SELECT paste_id, min(received_at) AS received_at FROM pastes GROUP BY paste_id)
 SELECT paste_id, (SELECT max(id) FROM reports) + row_number() OVER (ORDER BY received_at, paste_id) AS id FROM p
 """
+
+AUDIT_REPORT_LOG_SQL = r"""
+WITH j AS (
+  SELECT r.*, c.category AS known, coalesce(c.keywords, []::VARCHAR[]) AS words,
+         CASE WHEN r.keywords IS NULL OR r.keywords = '' THEN []::VARCHAR[]
+              WHEN regexp_full_match(r.keywords, '\s*\[\s*("([^"\\]|\\.)*"\s*(,\s*"([^"\\]|\\.)*"\s*)*)?\]\s*')
+              THEN from_json(r.keywords, '["VARCHAR"]') END AS found
+  FROM reports r LEFT JOIN categories c ON c.category = r.category)
+SELECT id, 'owner' AS problem FROM j WHERE user_id NOT IN (SELECT id FROM app_users)
+UNION ALL SELECT id, 'category' FROM j WHERE known IS NULL
+UNION ALL SELECT id, 'confidence' FROM j
+  WHERE confidence IS NULL OR isnan(confidence) OR confidence > 100
+     OR confidence < (SELECT round(100 / count(*), 1) FROM categories)
+UNION ALL SELECT id, 'text' FROM j WHERE length(extracted_text) > 2000
+UNION ALL SELECT id, 'keywords' FROM j
+  WHERE found IS NULL OR found <> list_filter(words, lambda k: list_contains(found, k))
+     OR len(list_filter(words, lambda k: contains(lower(coalesce(extracted_text, '')), k) AND NOT list_contains(found, k))) > 0
+"""

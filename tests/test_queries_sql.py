@@ -26,6 +26,7 @@ CASES = [
     (corpus_jobs.tokenize_transcripts, corpus_jobs.TOKENIZE_SQL),
     (corpus_jobs.lemmatize_transcripts, corpus_jobs.LEMMATIZE_SQL),
     (corpus_jobs.clean_transcripts, corpus_jobs.CLEAN_TEXT_SQL),
+    (corpus_jobs.suggest_keywords, corpus_jobs.SUGGEST_KEYWORDS_SQL),
     (model_jobs.class_weights, model_jobs.CLASS_WEIGHTS_SQL),
     (model_jobs.encode_labels, model_jobs.ENCODE_LABELS_SQL),
     (model_jobs.keyword_predictions, model_jobs.KEYWORD_PREDICTIONS_SQL),
@@ -43,6 +44,7 @@ CASES = [
     (report_jobs.report_history, report_jobs.REPORT_HISTORY_SQL),
     (report_jobs.parse_report_keywords, report_jobs.PARSE_REPORT_KEYWORDS_SQL),
     (report_jobs.assign_report_ids, report_jobs.ASSIGN_REPORT_IDS_SQL),
+    (report_jobs.audit_report_log, report_jobs.AUDIT_REPORT_LOG_SQL),
     (ingest_jobs.admit_text, ingest_jobs.ADMIT_TEXT_SQL),
     (ingest_jobs.admit_files, ingest_jobs.ADMIT_FILES_SQL),
 ]
