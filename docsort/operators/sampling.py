@@ -81,6 +81,20 @@ def stratified_split(
     )
 
 
+def grouped_folds(
+    df: DataFrame, same: Sequence[str], folds: int = 5, label: str = "label", key: str = "row_id", seed: int = 42
+) -> DataFrame:
+    """(key, fold) for each row: folds 0, 1, ... with about equal shares of every label.
+
+    Rows that are equal in the columns ``same`` share a fold, so that no model is judged on a copy of what it learnt from. Each group of
+    equal rows is dealt out once, by its least label, in a seeded order.
+    """
+    keyed = df.select(key, label, F.sha2(F.to_json(F.struct(*same)), 256).alias("_group"))
+    groups = keyed.groupBy("_group").agg(F.min(label).alias(label))
+    ranked = rank_by_hash(groups, seed, "folds", "_group", [label], "_rank")
+    return keyed.join(ranked.select("_group", ((F.col("_rank") - 1) % folds).cast("int").alias("fold")), "_group").select(key, "fold")
+
+
 def downsample(
     df: DataFrame, n: int, labels: Sequence[str], label: str = "label", key: str = "row_id", seed: int = 42
 ) -> DataFrame:

@@ -12,6 +12,7 @@ broadcast model tables whose size is bounded by the vocabulary cap.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -59,6 +60,18 @@ def _terms(docs: DataFrame, text: str, v: VectorizerSettings) -> DataFrame:
     return FT.add_terms(docs, text, "terms", list(v.stop_words), v.lo, v.hi)
 
 
+@dataclass
+class TrainingVectors:
+    """Labelled TF-IDF vectors with the vocabulary that they were made with, ready for any number of fits."""
+
+    rows: DataFrame
+    vocabulary: DataFrame
+    n_features: int
+    vectorizer: VectorizerSettings
+    labels: list[str]
+    label_counts: list[int]
+
+
 def fit_text_classifier(
     train: DataFrame,
     vectorizer: VectorizerSettings,
@@ -72,6 +85,13 @@ def fit_text_classifier(
     Every training row counts in N and in the class weights, including rows
     with no vocabulary term (they train the intercepts).
     """
+    return fit_vectors(training_vectors(train, vectorizer, key, text, label), [svm])
+
+
+def training_vectors(
+    train: DataFrame, vectorizer: VectorizerSettings, key: str = "row_id", text: str = "text", label: str = "label"
+) -> TrainingVectors:
+    """Fits vocabulary and idf on ``train`` and gives its vectors; rows without a label are left out."""
     spark = train.sparkSession
     checkpoint_root(spark)
     rows = train.select(key, text, label).where(F.col(label).isNotNull())
@@ -99,8 +119,18 @@ def fit_text_classifier(
     labelled = keys.join(vectors, key, "left").select(
         "label_id", F.coalesce("indices", empty_i).alias("indices"), F.coalesce("values", empty_v).alias("values")
     )
-    W = fit_svm(labelled, n_features, len(labels), balanced_weights([c[1] for c in counts]), svm)
-    return _model_from_weights(spark, W, labels, vocab, vectorizer)
+    return TrainingVectors(labelled, vocab, n_features, vectorizer, labels, [c[1] for c in counts])
+
+
+def fit_vectors(train: TrainingVectors, settings: Sequence[SvmSettings]) -> TextModel:
+    """Fits a balanced one-vs-rest SVM for each of the settings on the same vectors.
+
+    The model holds them side by side, so one pass over the texts scores them all: ``scores`` has the margins of all labels for the first
+    settings, then those for the next.
+    """
+    weights = balanced_weights(train.label_counts)
+    W = np.hstack([fit_svm(train.rows, train.n_features, len(train.labels), weights, svm) for svm in settings])
+    return _model_from_weights(train.rows.sparkSession, W, train.labels * len(settings), train.vocabulary, train.vectorizer)
 
 
 def _model_from_weights(

@@ -51,12 +51,19 @@ def split_category_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.join(split, "row_id").checkpoint()
 
 
+def category_vectorizer(spark: SparkSession, tables_dir: str) -> VectorizerSettings:
+    """1-3-grams without stop words, at most 150,000."""
+    return VectorizerSettings(1, 3, 1, 150_000, True, tuple(small_list(read_table(spark, tables_dir, "stop_words"), "word")))
+
+
+def category_svm(C: float) -> SvmSettings:
+    """The category model's solver settings for one strength of regularisation."""
+    return SvmSettings(C=C, max_iter=1000, tol=RECIPE_TOLERANCE)
+
+
 def fit_category_model(spark: SparkSession, tables_dir: str, train: DataFrame, C: float = 5.0) -> TextModel:
     """Fits the classifier on all given rows: 1-3-grams without stop words, at most 150,000, and a balanced SVM."""
-    stop_words = tuple(small_list(read_table(spark, tables_dir, "stop_words"), "word"))
-    return fit_text_classifier(
-        train, VectorizerSettings(1, 3, 1, 150_000, True, stop_words), SvmSettings(C=C, max_iter=1000, tol=RECIPE_TOLERANCE)
-    )
+    return fit_text_classifier(train, category_vectorizer(spark, tables_dir), category_svm(C))
 
 
 def train_category_model(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
