@@ -12,6 +12,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternating large-star and small-star steps: every node points its neighbours to the least of them. A chain
     halves with each pair of steps, the links never grow in number, and a hub's neighbours are joined, never collected.
+    The joins are merge joins by hint, as a broadcast in each step would pile up on the driver.
     """
     checkpoint_root(links.sparkSession)
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
@@ -26,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _star(pointed: DataFrame, known: DataFrame) -> DataFrame:
     least = known.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    ends = pointed.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+    ends = pointed.join(least.hint("merge"), "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
     return ends.where("a > b").distinct()
 
 

@@ -95,7 +95,7 @@ def near_links(prints: DataFrame, max_distance: int, segments: int = 4) -> DataF
             differing = sum((F.bit_count(segment(apart, at + i)) for i in range(length)), F.lit(0))
             chains &= (F.col("at") != at) | (differing <= budget[length - 1])
     near = (F.col("a") < F.col("b")) & chains & (F.bit_count(apart) <= max_distance)
-    return probes.join(exact.select("b", "k.*"), ["at", "one", "two"]).where(near).select("a", "b")
+    return probes.join(exact.select("b", "k.*").hint("merge"), ["at", "one", "two"]).where(near).select("a", "b")
 
 
 def near_duplicate_groups(
@@ -105,15 +105,16 @@ def near_duplicate_groups(
 
     Null, empty and blank texts have fingerprint zero and link like any other. Rows that repeat a key count as one
     document; a component without any key has a null id. Copies meet as one fingerprint, so they cost no links.
+    No join is a broadcast: what is joined grows with the documents and must not pass through the driver.
     """
     checkpoint_root(documents.sparkSession)
     prints = fingerprints(documents, key, text, words).checkpoint()
     roots = connected_components(near_links(prints, max_distance))
     least = prints.groupBy("fp").agg(F.min("key").alias("least"))
-    rooted = least.join(roots, least.fp == roots.node, "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
+    rooted = least.join(roots.hint("merge"), least.fp == roots.node, "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    classes = rooted.join(smallest, "root").select("fp", "component_id")
-    return prints.join(classes, "fp").select(F.col("key").alias(key), "fp", "component_id")
+    classes = rooted.join(smallest.hint("merge"), "root").select("fp", "component_id")
+    return prints.join(classes.hint("merge"), "fp").select(F.col("key").alias(key), "fp", "component_id")
 
 
 def keep_representatives(
@@ -129,6 +130,6 @@ def keep_representatives(
     rows = marked.select(F.col(mark).alias("row"), F.col(text).alias("text"))
     groups = near_duplicate_groups(rows, max_distance, words, "row", "text")
     kept = groups.where(F.col("row") == F.col("component_id")).groupBy(F.col("row").alias("kept"))
-    kept = marked.join(kept.agg(F.count("*").alias(copies)).checkpoint(), F.col(mark) == F.col("kept"))
+    kept = marked.join(kept.agg(F.count("*").alias(copies)).checkpoint().hint("merge"), F.col(mark) == F.col("kept"))
     once, often = kept.where(F.col(copies) == 1), kept.where(F.col(copies) > 1).dropDuplicates([mark])
     return once.union(often).select(*documents.columns)

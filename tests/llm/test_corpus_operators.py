@@ -114,6 +114,14 @@ def test_fingerprint_groups_match_all_pairs(spark):
     assert len(kept) == len({row.component_id for row in got})
 
 
+def test_near_duplicates_meet_without_a_broadcast(spark, capsys):
+    rows = frame(spark, [(i, f"some words that {i // 2} texts share") for i in range(20)])
+    for found in (simhash.near_duplicate_groups(rows, 3, 3), simhash.keep_representatives(rows, 3, 3)):
+        assert found.collect()
+        found.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_quality_ledger_matches_brute_force(spark):
     def measure(text):
         text = text or ""
