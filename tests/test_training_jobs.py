@@ -62,3 +62,15 @@ def test_a_small_sample_of_curvature_leads_to_the_same_optimum(spark, monkeypatc
     monkeypatch.setattr(svm, "SAMPLE_ROWS", 5)
     monkeypatch.setattr(svm, "NNZ_PER_PARTITION", 50)
     assert abs(svm.fit_squared_hinge(frame, 14, 3, weights, settings) - whole).max() < 1e-6
+
+
+def test_many_distinct_rows_are_not_multiplied_with_each_other(spark, monkeypatch):
+    rows = [(i % 2, [i % 2, 2 + i % 9], [1.0, 0.1 * i]) for i in range(40)]
+    frame = spark.createDataFrame(rows, "label_id int, indices array<int>, values array<double>")
+    multiplied = []
+    gram = svm._gram
+    monkeypatch.setattr(svm, "_gram", lambda X: multiplied.append(X.size) or gram(X))
+    for most in (40, 39):
+        monkeypatch.setattr(svm, "SAMPLE_ROWS", most)
+        svm.fit_squared_hinge(frame, 11, 2, svm.balanced_weights([20, 20]))
+    assert multiplied == [40]
