@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from docsort.operators import svm
 from docsort.operators.svm import SvmSettings, balanced_weights, fit_squared_hinge, fit_svm
 from docsort.operators.textmodel import softmax_confidence
 
@@ -71,6 +72,38 @@ def test_rows_without_terms_train_intercepts(spark):
     assert np.isfinite(W).all() and W[1, 1] < 0
 
 
+def _random_rows(n, d, classes, seed):
+    rng = np.random.default_rng(seed)
+    X = rng.random((n, d)) * (rng.random((n, d)) < 0.4)
+    labels = (X[:, :classes] + 0.1 * rng.random((n, classes))).argmax(axis=1)
+    return [(int(k), np.flatnonzero(x).tolist(), x[x > 0].tolist()) for k, x in zip(labels, X)], np.bincount(labels, minlength=classes)
+
+
+@pytest.mark.parametrize("classes", [2, 3])
+def test_settings_fitted_together_give_the_models_of_separate_fits(spark, monkeypatch, classes):
+    rows, counts = _random_rows(200, 12, classes, 5)
+    vectors, weights = _vectors(spark, rows).repartition(3), balanced_weights(counts)
+    settings = [SvmSettings(C=C, tol=0.0, abs_tol=1e-8) for C in (1.0, 10.0)]
+    apart = np.hstack([fit_squared_hinge(vectors, 12, classes, weights, s) for s in settings])
+    monkeypatch.setattr(svm, "SAMPLE_ROWS", 0)
+    monkeypatch.setattr(svm, "NNZ_PER_PARTITION", 300)
+    assert fit_svm(vectors, 12, classes, weights, *settings) == pytest.approx(apart, abs=1e-6)
+
+
+def test_conjugate_gradients_read_only_rows_inside_a_margin(spark):
+    # with w = 2 the first two rows lie outside the margins of both labels
+    rows = [(1, [0], [1.0], 1), (0, [0], [-1.0], 1), (1, [0], [0.25], 1), (0, [], [], 1)]
+    data = spark.createDataFrame(rows, "label_id int, indices array<int>, values array<double>, copies long").coalesce(1)
+    data = data.mapInArrow(svm._pack_blocks, svm.BLOCK_SCHEMA)
+    passes = svm._Passes(data, 1, svm._Costs(np.array([1.0]), np.ones(2), True))
+    W, model = np.array([[2.0], [0.0]]), np.array([True])
+    passes.move_to(W, model)
+    curvature = b"".join(row.curvature for row in passes.active.collect())
+    assert np.frombuffer(curvature).tolist() == [2.0, 2.0]
+    assert passes.hess(np.array([[1.0], [0.0]]), model)[:, 0] == pytest.approx([1 + 2 * 0.25**2, 2 * 0.25])
+    passes.release()
+
+
 def test_confidence_goldens(spark):
     rows = [([2.0, 1.0, 0.0],), ([0.0, 0.0, 0.0],), ([1000.0, 0.0, 0.0],), ([16 / 27, -20 / 27, -20 / 27],)]
     df = spark.createDataFrame(rows, "s array<double>")
