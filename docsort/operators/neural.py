@@ -21,6 +21,8 @@ from docsort.sources.tables import literal_frame
 
 PAD, UNK, CLS, SEP = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
 SPECIAL_TOKENS = [PAD, UNK, CLS, SEP]
+# Texts that a task tokenizes at a time: the tokenizer keeps far more than the ids of each until they are taken.
+TEXTS_AT_A_TIME = 64
 # Batches that one task walks through in an epoch of head training.
 BATCHES_PER_TASK = 5_000
 
@@ -61,10 +63,9 @@ def encode_fixed_length(df: DataFrame, text: str, vocab: dict[str, int], n: int
         tok.pre_tokenizer = BertPreTokenizer()
         cls, sep, pad = vocab[CLS], vocab[SEP], vocab[PAD]
         for texts in batches:
-            encoded = tok.encode_batch([t if isinstance(t, str) else "" for t in texts], add_special_tokens=False)
             out = []
-            for e in encoded:
-                ids = [cls] + e.ids[: n - 2] + [sep]
+            for found in _subword_ids(tok, texts, n - 2):
+                ids = [cls] + found + [sep]
                 out.append(np.asarray(ids + [pad] * (n - len(ids)), dtype=np.int32))
             yield pd.Series(out)
 
@@ -73,6 +74,13 @@ def encode_fixed_length(df: DataFrame, text: str, vocab: dict[str, int], n: int
     return with_ids.withColumn("attention_mask", mask)
 
 
+def _subword_ids(tokenizer, texts: pd.Series, n: int) -> Iterator[list[int]]:
+    """The first ``n`` ids of each text; a null text has none."""
+    for start in range(0, len(texts), TEXTS_AT_A_TIME):
+        some = [t if isinstance(t, str) else "" for t in texts.iloc[start : start + TEXTS_AT_A_TIME]]
+        yield from [encoded.ids[:n] for encoded in tokenizer.encode_batch(some, add_special_tokens=False)]
+
+
 @dataclass(frozen=True)
 class SoftmaxHead:
     """A linear classifier over vectors: weights by class and dimension, and a bias for each class."""

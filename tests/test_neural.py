@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from docsort.operators import neural
@@ -48,3 +49,21 @@ def test_one_task_walks_like_plain_gradient_descent(spark, tmp_path):
     expected = -0.5 * (0.5 - y).T @ X / 10  # one batch from a zero head
     assert np.allclose(np.c_[head.W, head.b], expected)
     assert spark.read.parquet(str(tmp_path / "log" / "losses")).first().loss == pytest.approx(math.log(2))
+
+
+def test_texts_are_tokenized_a_few_at_a_time():
+    class Encoded:
+        def __init__(self, text):
+            self.ids = [len(text)] * 3
+
+    class Tokenizer:
+        most = 0
+
+        def encode_batch(self, texts, add_special_tokens):
+            self.most = max(self.most, len(texts))
+            return map(Encoded, texts)
+
+    tokenizer, texts = Tokenizer(), pd.Series(["a" * (i % 7) for i in range(1000)] + [None])
+    found = list(neural._subword_ids(tokenizer, texts, 2))
+    assert found == [[i % 7] * 2 for i in range(1000)] + [[0, 0]]
+    assert tokenizer.most == neural.TEXTS_AT_A_TIME
