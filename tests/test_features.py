@@ -29,6 +29,12 @@ def test_idf_of_term_in_every_document_is_one(spark):
     assert vocab["yy"] == pytest.approx(math.log(3 / 2) + 1)
 
 
+def test_ranking_terms_does_not_count_them_again(spark):
+    tf = FT.term_frequencies(FT.add_terms(_docs(spark, ["bb bb aa cc", "aa dd"]), "text", "terms", [], 1, 1))
+    plan = FT.fit_vocabulary(tf, 1, 2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" not in plan
+
+
 def test_vocabulary_cut_by_total_then_term(spark):
     # totals: bb 3, aa 2, cc 2, dd 2, ee 1; min_df 1, keep 3 -> bb, then aa and cc by term order
     texts = ["bb bb bb aa cc dd", "aa cc dd ee"]
