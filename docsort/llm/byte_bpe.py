@@ -1,32 +1,32 @@
 """Byte-level BPE encoding and decoding.
 
-Encoding folds ranked merges over the byte arrays of distinct words with Spark's higher-order functions and a
-literal rank map. Each task numbers the words of its documents as they first appear, so a word is merged once for
-all its occurrences and nothing is shuffled. After a bounded number of words a task forgets those that it met last and goes on:
-the words met first are mostly the common ones.
+Encoding folds ranked merges over the bytes of distinct words, in each word the pair of least rank first. Each task
+numbers the words of its documents as they first appear, so a word is merged once for all its occurrences and nothing
+is shuffled. New words of one length are merged together as the rows of a matrix.
+After a bounded number of words a task forgets those that it met last and goes on: the words met first are mostly the common ones.
 Decoding concatenates the binary pieces of the token ids.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
-import tiktoken
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, types as T
 
-from docsort.llm.frames import free_names, let, small_batches
+from docsort.llm.frames import small_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: The fold takes time with the square of a word's length; longer words go to the tiktoken library instead.
-LONGEST_FOLDED = 96
+#: Merging in a matrix takes time with the square of a word's length; longer words keep their pairs in a heap.
+LONGEST_ROW = 64
 CELLS = 1 << 19
-#: Distinct words that a task remembers. Both steps forget them before the same document.
+#: Distinct words that a task remembers.
 MOST_WORDS = 100_000
+NO_RANK = 1 << 16
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -36,14 +36,14 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 class RankMap:
-    """The rank of every pair of tokens that merge, as literal arrays that a lambda can index.
+    """The rank of every pair of tokens that merge, in arrays that look up many pairs at once.
 
     The followers of a left token lie at its own shift in one shared array, and a cell holds
     ``left * 65536 + rank``, so one lookup tells whether a pair merges and into what.
     """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        if len(ranks) > 65536:
+        if len(ranks) > NO_RANK:
             raise ValueError("ranks must be below 65536")
         followers: dict[int, list[tuple[int, int]]] = {}
         for token, rank in ranks.items():
@@ -51,62 +51,77 @@ class RankMap:
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
                     followers.setdefault(left, []).append((right, rank))
-        cells, shifts = np.full(CELLS + 65536, -1), np.zeros(65536, np.int64)
+        self.ranks = ranks
+        self.cells, self.shifts = np.full(CELLS + NO_RANK, -1), np.zeros(NO_RANK, np.int64)
         random = np.random.default_rng(0)
         for left, pairs in sorted(followers.items(), key=lambda item: -len(item[1])):
             right, rank = np.array(pairs).T
-            while (cells[right + (shift := int(random.integers(CELLS)))] >= 0).any():
+            while (self.cells[right + (shift := int(random.integers(CELLS)))] >= 0).any():
                 pass
-            shifts[left], cells[right + shift] = shift, left * 65536 + rank
-        self.cells, self.shifts = _literal(cells, "bigint"), _literal(shifts, "int")
-        self.bytes = _literal([ranks[bytes([b])] for b in range(256)], "int")
-
-    def merge(self, word: Column) -> Column:
-        """Folds the merges over one word, given as an array of bytes: the pair of least rank first."""
-        nothing = F.lit(65536)
-
-        def step(state: Column, _: Column) -> Column:
-            tokens = state["tokens"]
-            # another left token's cell gives a negative number or one above every rank
-            ranks = F.zip_with(
-                F.slice(tokens, 1, F.size(tokens) - 1),
-                F.slice(tokens, 2, F.size(tokens)),
-                lambda a, b: (self.cells[self.shifts[a] + b] - F.shiftleft(a.cast("bigint"), 16)).bitwiseAND(
-                    (1 << 62) - 1
-                ),
-            )
-
-            def merged(ranks: Column, least: Column) -> Column:
-                at = F.array_position(ranks, least).cast("int")
-                return let(
-                    at,
-                    lambda at: F.concat(
-                        F.slice(tokens, 1, at - 1), F.array(least.cast("int")), F.slice(tokens, at + 2, F.size(tokens))
-                    ),
-                )
-
-            after = let(
-                ranks,
-                lambda ranks: let(
-                    F.array_min(ranks),
-                    lambda least: F.when(least >= nothing, _state(tokens, F.lit(False))).otherwise(
-                        _state(merged(ranks, least), F.lit(True))
-                    ),
-                ),
-            )
-            return F.when(state["merges"] & (F.size(tokens) > 1), after).otherwise(state)
-
-        singles = _state(F.transform(word, lambda byte: self.bytes[byte]), F.lit(True))
-        steps = F.sequence(F.lit(1), F.greatest(F.size(word) - 1, F.lit(1)))
-        return F.aggregate(steps, singles, step, lambda state: state["tokens"])
-
-
-def _state(tokens: Column, merges: Column) -> Column:
-    return F.struct(tokens.alias("tokens"), merges.alias("merges"))
-
-
-def _literal(values, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(list(map(int, values)))), f"array<{kind}>")
+            self.shifts[left], self.cells[right + shift] = shift, left * NO_RANK + rank
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+
+    def of_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair, or ``NO_RANK`` if it does not merge."""
+        # another left token's cell gives a negative number, which is a huge one without its sign, or one above every rank
+        ranks = self.cells[self.shifts[left] + right] - left * NO_RANK
+        return np.minimum(ranks.view(np.uint64), np.uint64(NO_RANK)).view(np.int64)
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """The token ids of each word, as little-endian unsigned 32-bit integers."""
+        out, by_length = [b""] * len(words), {}
+        for place, word in enumerate(words):
+            if word in self.ranks:
+                out[place] = self.ranks[word].to_bytes(4, "little")
+            elif len(word) > LONGEST_ROW:
+                out[place] = np.array(self.merge_long(word), "<u4").tobytes()
+            else:
+                by_length.setdefault(len(word), []).append(place)
+        for length, places in by_length.items():
+            joined = b"".join([words[place] for place in places])
+            for rows, tokens in self.merge(self.bytes[np.frombuffer(joined, np.uint8)].reshape(-1, length)):
+                ids = tokens.astype("<u4").view(f"V{4 * tokens.shape[1]}").ravel().tolist()
+                for row, value in zip(rows.tolist(), ids, strict=True):
+                    out[places[row]] = value
+        return out
+
+    def merge(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merges each row's pair of least rank until none is left; gives the rows that are done and their tokens."""
+        rows, near = np.arange(len(tokens)), self.of_pairs(tokens[:, :-1], tokens[:, 1:])
+        while len(rows):
+            merges = near.min(axis=1, initial=NO_RANK) < NO_RANK
+            yield rows[~merges], tokens[~merges]
+            rows, tokens, near = rows[merges], tokens[merges], near[merges]
+            if not len(rows):
+                return
+            each, at, width = np.arange(len(rows)), near.argmin(axis=1), tokens.shape[1] - 1
+            tokens[each, at] = near[each, at]
+            kept = np.arange(width + 1) != at[:, None] + 1
+            tokens, near = tokens[kept].reshape(-1, width), near[kept[:, 1:]].reshape(-1, width - 1)
+            for pair in (at - 1, at):  # the merged token has new neighbours
+                row = np.flatnonzero((pair >= 0) & (pair < width - 1))
+                left = pair[row]
+                near[row, left] = self.of_pairs(tokens[row, left], tokens[row, left + 1])
+
+    def merge_long(self, word: bytes) -> list[int]:
+        """Merges the pairs of one word in the same order, the next one taken from a heap."""
+        size, rank = len(word), self.ranks.get
+        ends, before = list(range(1, size + 1)), list(range(-1, size))  # of the token that starts at each byte
+        heap = [(found, at, at + 1, at + 2) for at in range(size - 1) if (found := rank(word[at : at + 2])) is not None]
+        heapify(heap)
+        while heap:
+            _, start, middle, end = heappop(heap)
+            if ends[start] != middle or ends[middle] != end:  # one of the two has merged otherwise
+                continue
+            ends[start], ends[middle], before[end] = end, 0, start
+            for left, right in ((before[start], start), (start, end)):
+                if left >= 0 and right < size and (found := rank(word[left : ends[right]])) is not None:
+                    heappush(heap, (found, left, right, ends[right]))
+        tokens, at = [], 0
+        while at < size:
+            tokens.append(self.ranks[word[at : ends[at]]])
+            at = ends[at]
+        return tokens
 
 
 class _Numbers(dict):
@@ -133,73 +148,42 @@ def encode(
     """Adds the token ids of each text, as little-endian unsigned 32-bit integers in one binary value.
 
     With ``decoded``, a column of that name holds the bytes that the ids decode to. All other columns stay, but the text only with
-    ``keep_text``: without it no text moves beyond the first step. Both names must be new. A task that remembers more than
-    ``most_words`` distinct words forgets all but the first three quarters.
-    A null or empty text has no ids, equal texts have equal ids.
+    ``keep_text``. Both names must be new. A task that remembers more than ``most_words`` distinct words forgets all but the
+    first three quarters. A null or empty text has no ids, equal texts have equal ids.
     """
-    codes, words = free_names(documents, "word_codes", "new_words")
     added = [ids, decoded] if decoded else [ids]
-    kept_words = most_words * 3 // 4
-    nested, rank_map = T.ArrayType(T.ArrayType(T.IntegerType())), RankMap(ranks)
     kept = [name for name in documents.columns if keep_text or name != text]
+    rank_map = RankMap(ranks)
 
-    def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Codes the words; a new word goes along once, as its bytes, or as ids below zero if it is long."""
-        split, numbers, library = regex.compile(SPLIT_PATTERN).findall, _Numbers(), None
-        for batch in small_batches(batches):
-            coded, new, ends = [], [], [0]  # each row carries the words that it is the first to have
-            for value in batch.column(text).to_pylist():
-                if len(numbers) > most_words:
-                    numbers.forget(kept_words)
-                found = split(value or "")
-                coded.append(np.fromiter(map(numbers.__getitem__, found), "<i4", len(found)).tobytes())
-                for word in numbers.new:
-                    symbols = list(word.encode())
-                    if len(symbols) > LONGEST_FOLDED:
-                        library = library or tiktoken.Encoding(
-                            "ranks", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={}
-                        )
-                        symbols = [-1 - token for token in library.encode_ordinary(word)]
-                    new.append(symbols)
-                numbers.new.clear()
-                ends.append(len(new))
-            listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(new, pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays(
-                [*map(batch.column, kept), pa.array(coded, pa.binary()), listed], [*kept, codes, words]
-            )
-        pa.default_memory_pool().release_unused()
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table: list[bytes] = []
+    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, numbers = regex.compile(SPLIT_PATTERN).findall, _Numbers()
+        table: list[bytes] = []  # the ids of each numbered word
         pieces = token_pieces(ranks) if decoded else []
         for batch in small_batches(batches):
-            merged = batch.column(words).flatten()
-            flat = merged.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
-            ends = (np.cumsum(np.r_[0, merged.value_lengths().to_numpy(zero_copy_only=False)]) * 4).tolist()
-            out, at = [], 0
-            for coded, new in zip(batch.column(codes).to_pylist(), batch.column(words).value_lengths().to_pylist(), strict=True):
-                if len(table) > most_words:
-                    del table[kept_words:]
-                table.extend(flat[ends[i] : ends[i + 1]] for i in range(at, at + new))
-                at += new
-                out.append(b"".join(map(table.__getitem__, np.frombuffer(coded, "<i4").tolist())))
-            columns = [*batch.columns[:-2], pa.array(out, pa.binary())]
+            coded, out = [], []
+
+            def look_up() -> None:
+                table.extend(rank_map.encode([word.encode() for word in numbers.new]))
+                numbers.new.clear()
+                out.extend(b"".join(map(table.__getitem__, codes.tolist())) for codes in coded)
+                coded.clear()
+
+            for value in batch.column(text):
+                found = split(value.as_py() or "")
+                coded.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
+                if len(numbers) > most_words:
+                    look_up()
+                    numbers.forget(most_words * 3 // 4)
+                    del table[len(numbers) :]
+            look_up()
+            columns = [*map(batch.column, kept), pa.array(out, pa.binary())]
             if decoded:
                 columns.append(pa.array([decode(value, pieces) for value in out], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-2], *added])
+            yield pa.RecordBatch.from_arrays(columns, [*kept, *added])
         pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
 
     fields = [documents.schema[name] for name in kept]
-    numbered = T.StructType([*fields, T.StructField(codes, T.BinaryType()), T.StructField(words, nested)])
-    merged = documents.mapInArrow(number_words, numbered).withColumn(
-        words,
-        F.transform(
-            words, lambda word: F.when(word[0] < 0, F.transform(word, lambda x: -1 - x)).otherwise(rank_map.merge(word))
-        ),
-    )
-    return merged.mapInArrow(
-        look_up, T.StructType([*fields, *(T.StructField(name, T.BinaryType()) for name in added)])
-    )
+    return documents.mapInArrow(encode_texts, T.StructType([*fields, *(T.StructField(name, T.BinaryType()) for name in added)]))
 
 
 def token_pieces(ranks: dict[bytes, int]) -> list[bytes]:

@@ -283,6 +283,22 @@ def test_bpe_forgets_words_without_losing_any(spark):
         assert row.decoded.decode() == texts[row.doc_id]
 
 
+def test_bpe_merges_words_of_any_length_in_rank_order():
+    ranks = jobs.tokenizer_ranks()
+    library = tiktoken.Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    random = np.random.default_rng(2)
+    # made-up words, up to many times the length that is merged in a matrix
+    words = ["".join(random.choice(list("abeinrt é語"), length)) for length in [*range(1, 150), 3000] for _ in range(3)]
+    found = byte_bpe.RankMap(ranks).encode([word.encode() for word in words])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode_ordinary(word) for word in words]
+
+
+def test_bpe_takes_one_step_over_the_texts(spark, capsys):
+    byte_bpe.encode(frame(spark, ODD), jobs.tokenizer_ranks(), decoded="decoded").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "lambda" not in plan
+
+
 def test_personal_data_is_counted_by_kind(spark, tmp_path):
     # made-up contact data
     texts = ["mail a@b.co or c.d@e.org now", "ring +49 30 1234567 or +1 (555) 010-9999", "host 10.0.0.1, 300.1.1.1", None, "none", "pay 4111 1111 1111 1111"]
